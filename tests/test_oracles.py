@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tendero.plans import baskets as mb
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
 
@@ -22,6 +23,16 @@ CASES = [
     ("place_category_sales", geo.place_category_sales, geo.PLACE_CATEGORY_SALES_SQL, ["place", "category"]),
     ("leading_category", geo.leading_category, geo.LEADING_CATEGORY_SQL, ["place"]),
     ("place_report", geo.place_report, geo.PLACE_REPORT_SQL, ["place"]),
+    ("order_baskets", mb.order_baskets, mb.ORDER_BASKETS_SQL, ["order_id"]),
+    ("basket_size_distribution", mb.basket_size_distribution, mb.BASKET_SIZE_DISTRIBUTION_SQL, ["size"]),
+    ("frequent_itemsets", mb.frequent_itemsets, mb.FREQUENT_ITEMSETS_SQL, ["items"]),
+    ("association_rules_all", mb.association_rules_all, mb.ASSOCIATION_RULES_ALL_SQL, ["antecedents", "consequents"]),
+    ("filtered_rules", mb.filtered_rules, mb.FILTERED_RULES_SQL, ["antecedents", "consequents"]),
+    ("market_basket_rules", mb.market_basket_rules, mb.MARKET_BASKET_RULES_SQL, ["antecedents", "consequents"]),
+    ("mining_summary", mb.mining_summary, mb.MINING_SUMMARY_SQL, None),
+    ("top_rule_labels", mb.top_rule_labels, mb.TOP_RULE_LABELS_SQL, ["rank"]),
+    ("product_pair_cooccurrence", mb.product_pair_cooccurrence, mb.PRODUCT_PAIR_COOCCURRENCE_SQL, ["product_a", "product_b"]),
+    ("basket_recommendations", mb.basket_recommendations, mb.BASKET_RECOMMENDATIONS_SQL, ["order_id", "product_name"]),
 ]
 
 
