@@ -8,6 +8,7 @@ from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tendero.plans import baskets as mb
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
+from tendero.plans import sentiment as sn
 
 CASES = [
     ("sales_kpis", ov.sales_kpis, ov.SALES_KPIS_SQL, None),
@@ -33,6 +34,30 @@ CASES = [
     ("top_rule_labels", mb.top_rule_labels, mb.TOP_RULE_LABELS_SQL, ["rank"]),
     ("product_pair_cooccurrence", mb.product_pair_cooccurrence, mb.PRODUCT_PAIR_COOCCURRENCE_SQL, ["product_a", "product_b"]),
     ("basket_recommendations", mb.basket_recommendations, mb.BASKET_RECOMMENDATIONS_SQL, ["order_id", "product_name"]),
+    ("prepared_reviews", sn.prepared_reviews, sn.PREPARED_REVIEWS_SQL, ["review_id"]),
+    ("sentiment_classes", sn.sentiment_classes, sn.SENTIMENT_CLASSES_SQL, ["label"]),
+    ("review_term_counts", sn.review_term_counts, sn.REVIEW_TERM_COUNTS_SQL, ["review_id", "term"]),
+    ("tfidf_vocabulary", sn.tfidf_vocabulary, sn.TFIDF_VOCABULARY_SQL, ["term"]),
+    ("review_tfidf_weights", sn.review_tfidf_weights, sn.REVIEW_TFIDF_WEIGHTS_SQL, ["review_id", "term"]),
+    ("sentiment_train_test_split", sn.sentiment_train_test_split, sn.SENTIMENT_TRAIN_TEST_SPLIT_SQL, ["review_id"]),
+    ("naive_bayes_model", sn.naive_bayes_model, sn.NAIVE_BAYES_MODEL_SQL, ["label", "term"]),
+    ("sentiment_test_predictions", sn.sentiment_test_predictions, sn.SENTIMENT_TEST_PREDICTIONS_SQL, ["review_id"]),
+    (
+        "sentiment_class_probabilities",
+        sn.sentiment_class_probabilities,
+        sn.SENTIMENT_CLASS_PROBABILITIES_SQL,
+        ["review_id", "label"],
+    ),
+    ("sentiment_top_terms", sn.sentiment_top_terms, sn.SENTIMENT_TOP_TERMS_SQL, ["label", "rank"]),
+    ("sentiment_accuracy", sn.sentiment_accuracy, sn.SENTIMENT_ACCURACY_SQL, None),
+    ("sentiment_confusion_matrix", sn.sentiment_confusion_matrix, sn.SENTIMENT_CONFUSION_MATRIX_SQL, ["actual", "predicted"]),
+    (
+        "sentiment_classification_report",
+        sn.sentiment_classification_report,
+        sn.SENTIMENT_CLASSIFICATION_REPORT_SQL,
+        ["label"],
+    ),
+    ("sentiment_classification", sn.sentiment_classification, sn.SENTIMENT_CLASSIFICATION_SQL, ["review_id"]),
 ]
 
 
