@@ -8,6 +8,7 @@ from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tendero.plans import baskets as mb
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
+from tendero.plans import segments as sg
 from tendero.plans import sentiment as sn
 
 CASES = [
@@ -58,6 +59,9 @@ CASES = [
         ["label"],
     ),
     ("sentiment_classification", sn.sentiment_classification, sn.SENTIMENT_CLASSIFICATION_SQL, ["review_id"]),
+    ("customer_features", sg.customer_features, sg.CUSTOMER_FEATURES_SQL, ["customer_id"]),
+    ("standardized_features", sg.standardized_features, sg.STANDARDIZED_FEATURES_SQL, ["customer_id"]),
+    ("customer_review_profile", sg.customer_review_profile, sg.CUSTOMER_REVIEW_PROFILE_SQL, ["customer_id"]),
 ]
 
 
