@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tendero.plans import accounts as ac
 from tendero.plans import baskets as mb
+from tendero.plans import inputs as ip
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
 from tendero.plans import segments as sg
@@ -62,6 +64,8 @@ CASES = [
     ("customer_features", sg.customer_features, sg.CUSTOMER_FEATURES_SQL, ["customer_id"]),
     ("standardized_features", sg.standardized_features, sg.STANDARDIZED_FEATURES_SQL, ["customer_id"]),
     ("customer_review_profile", sg.customer_review_profile, sg.CUSTOMER_REVIEW_PROFILE_SQL, ["customer_id"]),
+    ("customer_accounts_latest", ac.customer_accounts_latest, ac.CUSTOMER_ACCOUNTS_LATEST_SQL, ["customer_id"]),
+    ("load_validated_inputs", ip.load_validated_inputs, ip.LOAD_VALIDATED_INPUTS_SQL, ["table_name"]),
 ]
 
 
