@@ -184,14 +184,17 @@ def fit_naive_bayes(
     return NaiveBayesModel(classes, priors, params, vocabulary, n_reviews, alpha)
 
 
-def class_scores(model: NaiveBayesModel, weights: DataFrame, review_ids: DataFrame) -> DataFrame:
+def class_scores(
+    model: NaiveBayesModel, weights: DataFrame, review_ids: DataFrame, wide: DataFrame | None = None
+) -> DataFrame:
     """``review_id`` plus one score column per class: log prior plus the weighted log probabilities.
 
-    Reviews without vocabulary terms get the priors alone.
+    Reviews without vocabulary terms get the priors alone. ``wide`` may pass
+    an already materialised ``model.wide()``.
     """
     classes = model.classes
     cols = [f"_s{i}" for i in range(len(classes))]
-    wide = model.wide()
+    wide = model.wide() if wide is None else wide
     sums = (
         weights.join(F.broadcast(wide), "term")
         .groupBy("review_id")

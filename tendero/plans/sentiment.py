@@ -27,7 +27,7 @@ def _train(spark: SparkSession, data_dir: str) -> st.SentimentRun:
 
 
 # Tokens, terms, vocabulary, TF-IDF weights, split and model, as SQL.
-_SENTIMENT_CTES = r"""
+SENTIMENT_CTES = r"""
 tok AS (SELECT review_id, regexp_extract_all(lower(coalesce(review_text, '')), '[\p{L}\p{N}_]{2,}') AS t FROM reviews),
 terms AS (SELECT review_id, unnest(list_concat(t, list_transform(range(1, len(t)), lambda k: t[k] || ' ' || t[k + 1]))) AS term
           FROM tok),
@@ -95,7 +95,7 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEW_TERM_COUNTS_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT review_id, term, "count" FROM tc
 """
 
@@ -107,7 +107,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TFIDF_VOCABULARY_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT term, total_count, doc_freq, idf FROM voc
 """
 
@@ -120,7 +120,7 @@ def review_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEW_TFIDF_WEIGHTS_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT review_id, term, weight FROM w
 """
 
@@ -132,7 +132,7 @@ def sentiment_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENTIMENT_TRAIN_TEST_SPLIT_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT review_id, sentiment, is_test FROM split
 """
 
@@ -143,7 +143,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NAIVE_BAYES_MODEL_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT label, term, log_prior, log_prob FROM model
 """
 
@@ -154,7 +154,7 @@ def sentiment_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENTIMENT_TEST_PREDICTIONS_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT review_id, sentiment, predicted_sentiment FROM testpred
 """
 
@@ -166,7 +166,7 @@ def sentiment_class_probabilities(spark: SparkSession, data_dir: str) -> DataFra
 
 
 SENTIMENT_CLASS_PROBABILITIES_SQL = f"""
-WITH {_SENTIMENT_CTES},
+WITH {SENTIMENT_CTES},
 m AS (SELECT review_id, label, score - max(score) OVER (PARTITION BY review_id) AS d FROM sc)
 SELECT review_id, label, exp(d) / sum(exp(d)) OVER (PARTITION BY review_id) AS probability FROM m
 """
@@ -178,7 +178,7 @@ def sentiment_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENTIMENT_TOP_TERMS_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT label, rank, term, log_prob FROM (
   SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY round(log_prob, 10) DESC, term) AS INTEGER) AS rank, term, log_prob
   FROM model) WHERE rank <= 15
@@ -191,7 +191,7 @@ def sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENTIMENT_ACCURACY_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT count(*) AS test_rows, count(*) FILTER (WHERE sentiment = predicted_sentiment) AS correct,
        count(*) FILTER (WHERE sentiment = predicted_sentiment) / count(*) AS accuracy
 FROM testpred
@@ -206,7 +206,7 @@ def sentiment_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENTIMENT_CONFUSION_MATRIX_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT a.label AS actual, p.label AS predicted,
        (SELECT count(*) FROM testpred t WHERE t.sentiment = a.label AND t.predicted_sentiment = p.label) AS "count"
 FROM cls a CROSS JOIN cls p
@@ -219,7 +219,7 @@ def sentiment_classification_report(spark: SparkSession, data_dir: str) -> DataF
 
 
 SENTIMENT_CLASSIFICATION_REPORT_SQL = f"""
-WITH {_SENTIMENT_CTES},
+WITH {SENTIMENT_CTES},
 labels AS (SELECT sentiment AS label FROM testpred UNION SELECT predicted_sentiment FROM testpred),
 per AS (SELECT l.label,
                coalesce((SELECT count(*) FROM testpred t WHERE t.sentiment = l.label AND t.predicted_sentiment = l.label)
@@ -255,6 +255,6 @@ def sentiment_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENTIMENT_CLASSIFICATION_SQL = f"""
-WITH {_SENTIMENT_CTES}
+WITH {SENTIMENT_CTES}
 SELECT r.*, p.predicted_sentiment FROM reviews r LEFT JOIN pred p USING (review_id)
 """

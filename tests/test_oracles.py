@@ -12,6 +12,8 @@ from tendero.plans import geography as geo
 from tendero.plans import overview as ov
 from tendero.plans import segments as sg
 from tendero.plans import sentiment as sn
+from tendero.streaming import reviews as sr
+from tendero.streaming import sales as ss
 
 CASES = [
     ("sales_kpis", ov.sales_kpis, ov.SALES_KPIS_SQL, None),
@@ -66,6 +68,11 @@ CASES = [
     ("customer_review_profile", sg.customer_review_profile, sg.CUSTOMER_REVIEW_PROFILE_SQL, ["customer_id"]),
     ("customer_accounts_latest", ac.customer_accounts_latest, ac.CUSTOMER_ACCOUNTS_LATEST_SQL, ["customer_id"]),
     ("load_validated_inputs", ip.load_validated_inputs, ip.LOAD_VALIDATED_INPUTS_SQL, ["table_name"]),
+    ("streaming_sales_kpis", ss.streaming_sales_kpis, ss.STREAMING_SALES_KPIS_SQL, None),
+    ("streaming_place_sales", ss.streaming_place_sales, ss.STREAMING_PLACE_SALES_SQL, ["place"]),
+    ("streaming_daily_sales", ss.streaming_daily_sales, ss.STREAMING_DAILY_SALES_SQL, ["day", "place"]),
+    ("streaming_review_kpis", sr.streaming_review_kpis, sr.STREAMING_REVIEW_KPIS_SQL, ["day"]),
+    ("streaming_review_scoring", sr.streaming_review_scoring, sr.STREAMING_REVIEW_SCORING_SQL, ["review_id"]),
 ]
 
 
