@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tendero.plans import accounts as ac
 from tendero.plans import baskets as mb
+from tendero.plans import full_run as fr
 from tendero.plans import inputs as ip
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
@@ -73,6 +74,7 @@ CASES = [
     ("streaming_daily_sales", ss.streaming_daily_sales, ss.STREAMING_DAILY_SALES_SQL, ["day", "place"]),
     ("streaming_review_kpis", sr.streaming_review_kpis, sr.STREAMING_REVIEW_KPIS_SQL, ["day"]),
     ("streaming_review_scoring", sr.streaming_review_scoring, sr.STREAMING_REVIEW_SCORING_SQL, ["review_id"]),
+    ("full_analysis_run", fr.full_analysis_run, fr.FULL_ANALYSIS_RUN_SQL, ["export_name"]),
 ]
 
 
