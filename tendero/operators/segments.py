@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ N_INIT = 10
 SEED = 42
 MAX_ITER = 300
 ELBOW_KS = tuple(range(2, 9))
+ROWS_PER_PARTITION = 250_000
 POSITIVE_LABEL = "Positivo"
 
 
@@ -88,6 +90,19 @@ def _vectors(scaled: DataFrame, cols: list[str]) -> DataFrame:
     return assembler.transform(scaled)
 
 
+def _sized(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """About ``ROWS_PER_PARTITION`` customers per partition for the fits.
+
+    Every Lloyd iteration is a Spark job over these partitions; many tiny
+    partitions make each iteration cost more in scheduling than in work,
+    while large inputs still spread over the whole cluster.
+    """
+    cap = max(1, vectors.sparkSession.sparkContext.defaultParallelism * 4)
+    parts = max(1, min(cap, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    current = vectors.rdd.getNumPartitions()
+    return vectors.coalesce(parts) if parts <= current else vectors.repartition(parts)
+
+
 def _fit(vectors: DataFrame, k: int, seed: int):
     km = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=1e-9, featuresCol="features", predictionCol="cluster")
     model = km.fit(vectors)
@@ -182,7 +197,7 @@ def segment_customers(
             "*", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("string").alias("cluster_label")
         )
         return Segmentation(empty, chosen, [], 0.0)
-    vectors = _vectors(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
     model, _ = best_fit(vectors, min(k, n), n_init, seed)
     centres = lloyd_fixed_point(scaled, zcols, [list(map(float, c)) for c in model.clusterCenters()])
     assigned = _assign(scaled, zcols, centres)
@@ -220,8 +235,8 @@ def elbow_curve(
     """
     chosen = select_features(cols)
     scaled = standardize(features, chosen)
-    vectors = _vectors(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
-    n = vectors.count()
+    n = scaled.count()
+    vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
     usable = [k for k in ks if k <= n]
     with ThreadPoolExecutor(max_workers=8) as pool:
         fits = {k: list(pool.map(lambda s, k=k: _fit(vectors, k, s), [seed + i for i in range(n_init)])) for k in usable}

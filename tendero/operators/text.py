@@ -41,8 +41,16 @@ def require_two_labels(reviews: DataFrame) -> None:
 
 
 def by_review(reviews: DataFrame) -> DataFrame:
-    """Reviews hash-partitioned by ``review_id`` (one shuffle of the text)."""
-    return reviews.select("review_id", "review_text").repartition("review_id")
+    """Reviews hash-partitioned by ``review_id`` (one shuffle of the text).
+
+    The partition count is given explicitly (``spark.sql.shuffle.partitions``):
+    tokenising is CPU-bound, and adaptive execution would otherwise merge a
+    shuffle that is small in bytes into a few partitions and tokenise the
+    whole text in a few tasks.
+    """
+    spark = reviews.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reviews.select("review_id", "review_text").repartition(n, "review_id")
 
 
 def review_term_counts(reviews: DataFrame) -> DataFrame:
