@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tendero.plans import accounts as ac
 from tendero.plans import baskets as mb
 from tendero.plans import full_run as fr

@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, rows_of_spark
+from oracle import assert_same_rows, rows_of_spark
 from tendero.operators import overview as ov
 from tendero.operators import sentiment as st
 from tendero.plans import geography
