@@ -1,8 +1,9 @@
 """Market-basket analysis: baskets, frequent itemsets and association rules.
 
-* Baskets net returns against purchases per (order, product) and are built
-  with one shuffle by ``order_id``; both aggregations reuse that partitioning.
-  Orders hold a bounded number of lines, so the key does not skew.
+* Baskets net returns against purchases per (order, product). The first
+  aggregate is pre-aggregated map-side before its shuffle, so even an order
+  with a huge number of lines reaches the shuffle as one row per product and
+  partition; the second gathers each order's few netted products.
 * Frequent itemsets come from MLlib's parallel FP-Growth. Its support bound is
   a floating-point product, so it mines one half-count below the exact bound
   and the result is then cut at the exact integer count.
@@ -55,11 +56,7 @@ def order_baskets(order_lines: DataFrame, item: str = "product_name") -> DataFra
     lines = order_lines.where(F.col("order_id").isNotNull() & F.col(item).isNotNull()).select(
         "order_id", F.col(item).alias("_item"), "quantity"
     )
-    per_item = (
-        lines.repartition("order_id")
-        .groupBy("order_id", "_item")
-        .agg(F.sum("quantity").alias("_qty"))
-    )
+    per_item = lines.groupBy("order_id", "_item").agg(F.sum("quantity").alias("_qty"))
     baskets = per_item.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("_qty") > 0, F.col("_item")))).alias("items")
     )

@@ -10,6 +10,7 @@ columns) and the order lines, so a job that needs both parses each file once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ ID_COLUMNS = ("customer_id", "order_id", "product_id", "quantity")
 MONEY_COLUMNS = ("price", "total_amount")
 TEXT_COLUMNS = ("product_name", "category", "place", "email")
 ROWS_PER_BATCH = 20000
+BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 LINE_COLUMNS = ("source_path",) + ORDER_LINE_COLUMNS
 
@@ -110,11 +112,14 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     """Parse every workbook of a listing; status rows (``kind='status'``) and line rows (``kind='row'``).
 
     The listing is redistributed by path so that files are parsed in parallel
-    across tasks, a few per task.
+    across tasks. The partition count follows the total file size (read from
+    the listing's ``length`` column only), so each task, and each Arrow batch
+    it receives, holds about ``BYTES_PER_PARTITION`` of workbook content.
     """
     _ship_parser_by_value()
     spark = files.sparkSession
-    slots = max(1, spark.sparkContext.defaultParallelism * 2)
+    total = files.agg(F.sum(F.col("length"))).first()[0] or 0
+    slots = max(1, spark.sparkContext.defaultParallelism * 2, math.ceil(total / BYTES_PER_PARTITION))
     spread = files.select("path", "content").repartition(slots, "path")
     return spread.mapInPandas(_parse_files, _PARSED_SCHEMA)
 
