@@ -147,15 +147,20 @@ def fit_naive_bayes(
     vocabulary: DataFrame,
     n_reviews: int,
     alpha: float = ALPHA,
+    train_sizes: dict[str, int] | None = None,
 ) -> NaiveBayesModel:
     """Fit class priors (unsmoothed) and smoothed per-term log probabilities on the training rows.
 
     ``log_prior = ln(n_c / n_train)`` and
     ``log_prob = ln((w_ct + alpha) / (w_c + alpha * V))`` where ``w_ct`` sums the
     training TF-IDF weights of term t in class c and V is the vocabulary size.
+    ``train_sizes`` (training rows per class) may be passed when known, which
+    saves a pass over the split.
     """
     train = split.where(~F.col("is_test")).select("review_id", F.col("sentiment").alias("label"))
-    sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if train_sizes is None:
+        train_sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {c: n for c, n in train_sizes.items() if n > 0}
     classes = sorted(sizes)
     n_train = sum(sizes.values())
     priors = {c: math.log(sizes[c] / n_train) for c in classes}
@@ -367,18 +372,26 @@ def train_sentiment(
     counts and weights are persisted because the vocabulary, the fit and the
     scoring all read them.
     """
-    tx.require_two_labels(reviews)
-    counts_by_class = class_counts(sentiment_classes(reviews))
+    # One pass gives the label guard, the class sizes and the number of reviews.
+    label_rows = {r["sentiment"]: r["n"] for r in reviews.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")).collect()}
+    labels = [lab for lab in label_rows if lab is not None]
+    if len(labels) < 2:
+        raise tx.TooFewClassesError(
+            f"sentiment needs at least two distinct labels to train a classifier; found {len(labels)}"
+        )
+    counts_by_class = {lab: n for lab, n in label_rows.items() if lab is not None and n >= 2}
     if len(counts_by_class) < 2:
         raise tx.TooFewClassesError(
             "sentiment needs at least two labels with two or more rows each; found "
             + (", ".join(sorted(counts_by_class)) or "none")
         )
-    n_reviews = reviews.count()
+    n_reviews = sum(label_rows.values())
+    quotas = split_quotas(counts_by_class, test_pct)
+    train_sizes = {c: counts_by_class[c] - quotas[c] for c in counts_by_class}
     term_counts = tx.review_term_counts(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = tx.tfidf_vocabulary(term_counts, n_reviews, max_features).persist(StorageLevel.MEMORY_AND_DISK)
     weights = tx.tfidf_weights(term_counts, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     split = train_test_split(reviews, counts_by_class, test_pct, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_naive_bayes(weights, split, vocabulary, n_reviews, alpha)
+    model = fit_naive_bayes(weights, split, vocabulary, n_reviews, alpha, train_sizes)
     model.params = model.params.persist(StorageLevel.MEMORY_AND_DISK)
     return SentimentRun(reviews, term_counts, vocabulary, weights, sentiment_classes(reviews), split, model)

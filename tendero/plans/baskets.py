@@ -142,6 +142,7 @@ def market_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     fail) when nothing is frequent or no rule passes.
     """
     result = _mine(spark, data_dir)
+    result.top = result.top.persist()
     summary = result.summary().first()
     if not summary["itemsets"]:
         log.warning("no frequent itemsets at this minimum support; lower it to find rules")
