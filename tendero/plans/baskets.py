@@ -47,7 +47,7 @@ SELECT size, count(*) AS orders, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 """
 
 
-def _itemset_ctes(levels: int = 12) -> str:
+def itemset_ctes(levels: int = 12) -> str:
     """SQL common table expressions ``nb(n)`` and ``itemsets(items, "count")`` at 1% support.
 
     Level k+1 extends each frequent k-itemset, basket by basket, with a larger
@@ -75,7 +75,7 @@ def _itemset_ctes(levels: int = 12) -> str:
     return ",\n".join(parts)
 
 
-_RULE_CTES = """
+RULE_CTES = """
 sp AS (SELECT items, "count" AS n_ac, unnest(range(1, (1 << len(items)) - 1)) AS m FROM itemsets WHERE len(items) >= 2),
 r AS (SELECT list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS a,
              list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 0) AS c, n_ac FROM sp),
@@ -98,7 +98,7 @@ FROM rr),
 filtered AS (SELECT * FROM rules WHERE k_ac * 10 >= 3 * k_a AND k_ac::HUGEINT * k >= 2 * k_a::HUGEINT * k_c)
 """
 
-_RULE_MEASURES = """antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift,
+RULE_MEASURES = """antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift,
        representativity, leverage, conviction, zhangs_metric, jaccard, certainty, kulczynski"""
 
 
@@ -108,7 +108,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FREQUENT_ITEMSETS_SQL = f"""
-WITH {_itemset_ctes()}
+WITH {itemset_ctes()}
 SELECT items, CAST(len(items) AS INTEGER) AS size, "count", "count" / n AS support FROM itemsets, nb
 """
 
@@ -119,8 +119,8 @@ def association_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ASSOCIATION_RULES_ALL_SQL = f"""
-WITH {_itemset_ctes()}, {_RULE_CTES}
-SELECT {_RULE_MEASURES} FROM rules
+WITH {itemset_ctes()}, {RULE_CTES}
+SELECT {RULE_MEASURES} FROM rules
 """
 
 
@@ -130,7 +130,7 @@ def filtered_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTERED_RULES_SQL = f"""
-WITH {_itemset_ctes()}, {_RULE_CTES}
+WITH {itemset_ctes()}, {RULE_CTES}
 SELECT antecedents, consequents, support, confidence, lift FROM filtered
 """
 
@@ -153,8 +153,8 @@ def market_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARKET_BASKET_RULES_SQL = f"""
-WITH {_itemset_ctes()}, {_RULE_CTES}
-SELECT {_RULE_MEASURES} FROM filtered ORDER BY lift DESC, antecedents, consequents LIMIT 20
+WITH {itemset_ctes()}, {RULE_CTES}
+SELECT {RULE_MEASURES} FROM filtered ORDER BY lift DESC, antecedents, consequents LIMIT 20
 """
 
 
@@ -164,7 +164,7 @@ def mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MINING_SUMMARY_SQL = f"""
-WITH {_itemset_ctes()}, {_RULE_CTES}
+WITH {itemset_ctes()}, {RULE_CTES}
 SELECT (SELECT count(*) FROM itemsets) AS itemsets, (SELECT least(20, count(*)) FROM filtered) AS rules
 """
 
@@ -175,7 +175,7 @@ def top_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_RULE_LABELS_SQL = f"""
-WITH {_itemset_ctes()}, {_RULE_CTES},
+WITH {itemset_ctes()}, {RULE_CTES},
 top AS (SELECT * FROM filtered ORDER BY lift DESC, antecedents, consequents LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY lift DESC, antecedents, consequents) AS INTEGER) AS rank,
        left(antecedents, 20) || '→' || left(consequents, 15) AS label, lift
@@ -205,7 +205,7 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BASKET_RECOMMENDATIONS_SQL = f"""
-WITH {_itemset_ctes()}, {_RULE_CTES},
+WITH {itemset_ctes()}, {RULE_CTES},
 b AS (SELECT order_id, list(item) AS items FROM i GROUP BY order_id),
 hits AS (SELECT b.order_id, b.items, f.c, f.lift, f.confidence FROM b JOIN filtered f ON list_has_all(b.items, f.a)),
 rec AS (SELECT order_id, unnest(c) AS product_name, items, lift, confidence FROM hits)

@@ -21,6 +21,7 @@ from tendero.operators import geography as geo
 from tendero.operators import overview as ov
 from tendero.operators import segments as sg
 from tendero.operators import sentiment as st
+from tendero.plans.baskets import RULE_CTES, itemset_ctes
 from tendero.session import work_path
 from tendero.sources.sinks import write_result
 from tendero.sources.tables import read_table, validate_inputs
@@ -116,10 +117,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_run_sql() -> str:
-    from tendero.plans.baskets import _RULE_CTES, _itemset_ctes
-
     return f"""
-WITH {_itemset_ctes()}, {_RULE_CTES}
+WITH {itemset_ctes()}, {RULE_CTES}
 SELECT 'customer_segments' AS export_name,
        (SELECT count(DISTINCT customer_id) FROM order_lines) AS row_count
 UNION ALL SELECT 'segment_summary', 3

@@ -7,6 +7,7 @@ import pytest
 from oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tendero.plans import accounts as ac
 from tendero.plans import baskets as mb
+from tendero.plans import catalogue as cat
 from tendero.plans import full_run as fr
 from tendero.plans import inputs as ip
 from tendero.plans import geography as geo
@@ -75,6 +76,8 @@ CASES = [
     ("streaming_review_kpis", sr.streaming_review_kpis, sr.STREAMING_REVIEW_KPIS_SQL, ["day"]),
     ("streaming_review_scoring", sr.streaming_review_scoring, sr.STREAMING_REVIEW_SCORING_SQL, ["review_id"]),
     ("full_analysis_run", fr.full_analysis_run, fr.FULL_ANALYSIS_RUN_SQL, ["export_name"]),
+    ("sales_by_zone", cat.sales_by_zone, cat.SALES_BY_ZONE_SQL, ["zone"]),
+    ("product_price_realization", cat.product_price_realization, cat.PRODUCT_PRICE_REALIZATION_SQL, ["product_id"]),
 ]
 
 
