@@ -113,6 +113,20 @@ def preview(spark: SparkSession, path: str, n: int = 8, format: str = "parquet")
     ).orderBy("row_number")
 
 
+def preview_frame(df: DataFrame, n: int = 8, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a DataFrame, ordered by ``order_by`` for a repeatable result.
+
+    Without an order the rows are whichever Spark reads first; ``preview``
+    gives stored order for tables on disk.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def label_domain(df: DataFrame, col: str) -> DataFrame:
+    """Sorted distinct non-null values of ``col`` (cluster numbers, class labels)."""
+    return df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col)
+
+
 def sales_by_category(order_lines: DataFrame) -> DataFrame:
     """Sales, distinct orders and units per category as stored; null categories left out."""
     return (

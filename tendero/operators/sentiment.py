@@ -253,6 +253,11 @@ def predict_with_probability(model: NaiveBayesModel, scores: DataFrame) -> DataF
     )
 
 
+def classify_reviews(model: NaiveBayesModel, reviews: DataFrame, weights: DataFrame) -> DataFrame:
+    """Every review with all its columns plus ``predicted_sentiment`` (training and test rows alike)."""
+    return reviews.join(predict(model, class_scores(model, weights, reviews)), "review_id", "left")
+
+
 def accuracy(test_predictions: DataFrame) -> DataFrame:
     """Test rows, correct predictions and their share."""
     correct = F.sum(F.when(F.col("sentiment") == F.col("predicted_sentiment"), 1).otherwise(0))
@@ -354,6 +359,10 @@ class SentimentRun:
     def predictions(self) -> DataFrame:
         return predict(self.model, self.scores())
 
+    def classified(self) -> DataFrame:
+        """Every review with its predicted sentiment."""
+        return classify_reviews(self.model, self.reviews, self.weights)
+
     def test_predictions(self) -> DataFrame:
         test = self.split.where("is_test").select("review_id", "sentiment")
         return test.join(self.predictions(), "review_id")

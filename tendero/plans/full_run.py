@@ -56,7 +56,7 @@ def write_sentiment(reviews: DataFrame, out_dir: str, **params) -> st.SentimentR
         log.info("confusion %s -> %s: %s", row["actual"], row["predicted"], row["count"])
     for row in st.classification_report(test).collect():
         log.info("report %s", row.asDict())
-    write_result(reviews.join(run.predictions(), "review_id", "left"), os.path.join(out_dir, "classified_reviews"))
+    write_result(run.classified(), os.path.join(out_dir, "classified_reviews"))
     run.model.save(os.path.join(out_dir, "sentiment_model"))
     return run
 

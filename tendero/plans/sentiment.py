@@ -251,7 +251,7 @@ def sentiment_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     test = run.test_predictions()
     acc = st.accuracy(test).first()
     log.info("sentiment test accuracy: %s of %s (%s)", acc["correct"], acc["test_rows"], acc["accuracy"])
-    return run.reviews.join(run.predictions(), "review_id", "left")
+    return run.classified()
 
 
 SENTIMENT_CLASSIFICATION_SQL = f"""

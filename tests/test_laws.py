@@ -143,3 +143,27 @@ def test_preview_is_stored_order(spark, data_dir):
     assert [r["row_number"] for r in got] == list(range(1, len(table) + 1))
     assert [r["order_id"] for r in got] == [t["order_id"] for t in table]
     assert [r["total_amount"] for r in got] == [t["total_amount"] for t in table]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from oracle import assert_same_rows, rows_of_spark
+    from tendero.operators import baskets as mb
+    from tendero.operators import text as tx
+
+    lines = read_table(spark, sf001, "order_lines")
+    reviews = read_table(spark, sf001, "reviews")
+    cases = ((ov.sales_kpis, None), (geo.place_report, ["place"]), (sg.customer_features, ["customer_id"]),
+             (mb.order_baskets, ["order_id"]))
+    for a, b in ((lines, lines.repartition(7)), (lines.coalesce(1), lines.repartition(13, "place"))):
+        for op, key in cases:
+            assert_same_rows(rows_of_spark(op(b)), rows_of_spark(op(a)), key)
+    n = reviews.count()
+    one = rows_of_spark(tx.tfidf_vocabulary(tx.review_term_counts(reviews.coalesce(1)), n))
+    many = rows_of_spark(tx.tfidf_vocabulary(tx.review_term_counts(reviews.repartition(5)), n))
+    assert_same_rows(many, one, ["term"])
+
+
+def test_label_domain_is_sorted_and_distinct(spark, sf001):
+    reviews = read_table(spark, sf001, "reviews")
+    got = [r[0] for r in ov.label_domain(reviews, "sentiment").collect()]
+    assert got == sorted(set(got)) and None not in got
