@@ -136,9 +136,22 @@ class NaiveBayesModel:
         )
 
     def save(self, path: str) -> None:
-        """Write the parameters and vocabulary under ``path`` (replacing earlier ones)."""
+        """Write the parameters, vocabulary and settings under ``path`` (replacing earlier ones)."""
         self.params.write.mode("overwrite").parquet(f"{path}/params")
         self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        spark = self.params.sparkSession
+        spark.createDataFrame([(self.n_reviews, float(self.alpha))], "n_reviews long, alpha double").write.mode(
+            "overwrite"
+        ).parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "NaiveBayesModel":
+        """Read a model written by ``save``; only the class priors (one row per class) reach the driver."""
+        params = spark.read.parquet(f"{path}/params")
+        vocabulary = spark.read.parquet(f"{path}/vocabulary")
+        settings = spark.read.parquet(f"{path}/settings").first()
+        priors = {r["label"]: r["log_prior"] for r in params.select("label", "log_prior").distinct().collect()}
+        return cls(sorted(priors), priors, params, vocabulary, settings["n_reviews"], settings["alpha"])
 
 
 def fit_naive_bayes(

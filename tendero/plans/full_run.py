@@ -89,7 +89,9 @@ class AnalysisRun:
 def run_full_analysis(order_lines: DataFrame, reviews: DataFrame, out_dir: str) -> AnalysisRun:
     """Validate the inputs, run the five analyses with their defaults and write their tables."""
     validate_inputs(order_lines, reviews)
-    lines = order_lines.persist(StorageLevel.MEMORY_AND_DISK)
+    # The order lines are not cached: each analysis scans only its own columns,
+    # which at scale is cheaper than keeping the whole fact table in storage.
+    lines = order_lines
     overview = ov.overview_dashboard(lines, reviews)
     log.info("overview: %s", overview.first().asDict())
     write_segmentation(lines, out_dir)

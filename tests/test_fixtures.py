@@ -232,3 +232,15 @@ def test_fewer_than_two_classes_is_an_error(spark):
     singles = spark.createDataFrame([r.asDict() | {"sentiment": s} for r, s in zip(REVIEWS, "ABCD")])
     with pytest.raises(tx.TooFewClassesError):
         st.train_sentiment(singles)
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, tmp_path):
+    rows = [r.asDict() | {"review_id": r.review_id + 10 * copy} for copy in range(3) for r in REVIEWS]
+    reviews = spark.createDataFrame(rows)
+    run = st.train_sentiment(reviews, test_pct=20)
+    run.model.save(str(tmp_path / "model"))
+    loaded = st.NaiveBayesModel.load(spark, str(tmp_path / "model"))
+    assert loaded.classes == run.model.classes and loaded.priors == run.model.priors
+    a = {r["review_id"]: r["predicted_sentiment"] for r in st.predict(run.model, st.class_scores(run.model, run.weights, reviews)).collect()}
+    b = {r["review_id"]: r["predicted_sentiment"] for r in st.predict(loaded, st.class_scores(loaded, run.weights, reviews)).collect()}
+    assert a == b and len(a) == 12
