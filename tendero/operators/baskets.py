@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import exact_at_least, itemset_text, min_count_for_share, rule_label
+from tendero.operators.dimensions import join_dimension
 from tendero.operators.overview import merge_single_rows
 
 MIN_SUPPORT = 0.01
@@ -241,7 +242,11 @@ def basket_recommendations(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     basket_items = baskets.where(F.size("items") > 0).select(
         "order_id", "items", F.explode("items").alias("_key")
     )
-    applying = basket_items.join(keyed_rules, "_key").where(F.size(F.array_except("a_items", "items")) == 0)
+    # Items are skewed (a best seller sits in many baskets), so the rules go to
+    # every task when their count allows it instead of shuffling baskets by item.
+    applying = join_dimension(basket_items, keyed_rules, "_key", "inner").where(
+        F.size(F.array_except("a_items", "items")) == 0
+    )
     return (
         applying.select(
             "order_id", F.explode(F.array_except("c_items", "items")).alias("product_name"), "lift", "confidence"
