@@ -394,6 +394,8 @@ def train_sentiment(
     counts and weights are persisted because the vocabulary, the fit and the
     scoring all read them.
     """
+    # The reviews are partitioned by review_id once; every per-review step reuses it.
+    reviews = tx.by_review(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     # One pass gives the label guard, the class sizes and the number of reviews.
     label_rows = {r["sentiment"]: r["n"] for r in reviews.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")).collect()}
     labels = [lab for lab in label_rows if lab is not None]
@@ -410,7 +412,7 @@ def train_sentiment(
     n_reviews = sum(label_rows.values())
     quotas = split_quotas(counts_by_class, test_pct)
     train_sizes = {c: counts_by_class[c] - quotas[c] for c in counts_by_class}
-    term_counts = tx.review_term_counts(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    term_counts = tx.review_term_counts(reviews, partitioned=True).persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = tx.tfidf_vocabulary(term_counts, n_reviews, max_features).persist(StorageLevel.MEMORY_AND_DISK)
     weights = tx.tfidf_weights(term_counts, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     split = train_test_split(reviews, counts_by_class, test_pct, seed).persist(StorageLevel.MEMORY_AND_DISK)

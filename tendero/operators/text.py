@@ -46,18 +46,21 @@ def by_review(reviews: DataFrame) -> DataFrame:
     The partition count is given explicitly (``spark.sql.shuffle.partitions``):
     tokenising is CPU-bound, and adaptive execution would otherwise merge a
     shuffle that is small in bytes into a few partitions and tokenise the
-    whole text in a few tasks.
+    whole text in a few tasks. Every later per-review step (term counts, L2
+    norms, class scores, joining predictions back) reuses this partitioning.
     """
     spark = reviews.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return reviews.select("review_id", "review_text").repartition(n, "review_id")
+    return reviews.repartition(n, "review_id")
 
 
-def review_term_counts(reviews: DataFrame) -> DataFrame:
-    """Count of every unigram and bigram term in each review (reviews without tokens give no rows)."""
-    terms = by_review(reviews).select(
-        "review_id", F.explode(review_terms(review_tokens(F.col("review_text")))).alias("term")
-    )
+def review_term_counts(reviews: DataFrame, partitioned: bool = False) -> DataFrame:
+    """Count of every unigram and bigram term in each review (reviews without tokens give no rows).
+
+    Pass ``partitioned=True`` for reviews that already come from ``by_review``.
+    """
+    base = reviews if partitioned else by_review(reviews.select("review_id", "review_text"))
+    terms = base.select("review_id", F.explode(review_terms(review_tokens(F.col("review_text")))).alias("term"))
     return terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("count"))
 
 
