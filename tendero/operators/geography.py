@@ -9,7 +9,7 @@ its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import round_half_even, sum_or_zero
@@ -31,15 +31,21 @@ def place_stats(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def money_order(c: str) -> Column:
+    """Sort key for a money total: rounded to 6 decimals, so sums that are equal in cents tie
+    whatever order their floating-point terms were added in."""
+    return F.round(F.col(c), 6)
+
+
 def top_places(df: DataFrame, n: int = TOP_PLACES, by: str = "total_sales") -> DataFrame:
     """The ``n`` rows with the highest ``by``, ties by place ascending, numbered from 1.
 
     ``orderBy().limit()`` plans as a per-partition top-n followed by a merge
     of n rows per partition; the final numbering runs over those n rows only.
     """
-    top = df.orderBy(F.col(by).desc(), F.col("place").asc()).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col(by).desc(), F.col("place").asc()))
-    return top.withColumn("rank", rank.cast("int"))
+    order = [money_order(by).desc(), F.col("place").asc()]
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def sales_by_place(order_lines: DataFrame, n: int = TOP_PLACES) -> DataFrame:
@@ -80,7 +86,7 @@ def leading_categories(order_lines: DataFrame) -> DataFrame:
     Planned as a per-place top-1 (``WindowGroupLimit``) over the small
     place-by-category table.
     """
-    w = Window.partitionBy("place").orderBy(F.col("sales").desc(), F.col("category").asc())
+    w = Window.partitionBy("place").orderBy(money_order("sales").desc(), F.col("category").asc())
     return (
         place_category_sales(order_lines)
         .withColumn("_pos", F.row_number().over(w))
@@ -101,7 +107,7 @@ def place_report(order_lines: DataFrame) -> DataFrame:
     leaders = leading_categories(order_lines).select(
         "place", F.col("category").alias("leading_category"), F.col("sales").alias("leading_sales")
     )
-    rank = F.row_number().over(Window.orderBy(F.col("total_sales").desc(), F.col("place").asc()))
+    rank = F.row_number().over(Window.orderBy(money_order("total_sales").desc(), F.col("place").asc()))
     return (
         stats.join(leaders, "place", "left")
         .withColumn("sales_rank", rank.cast("int"))

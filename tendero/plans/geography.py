@@ -14,10 +14,10 @@ def sales_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_BY_PLACE_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, place) AS INTEGER) AS rank, place, total_sales
+SELECT CAST(row_number() OVER (ORDER BY round(total_sales, 6) DESC, place) AS INTEGER) AS rank, place, total_sales
 FROM (SELECT place, coalesce(sum(total_amount), 0)::DOUBLE AS total_sales
       FROM order_lines WHERE place IS NOT NULL GROUP BY place)
-ORDER BY total_sales DESC, place LIMIT 15
+ORDER BY round(total_sales, 6) DESC, place LIMIT 15
 """
 
 
@@ -27,14 +27,14 @@ def geography_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GEOGRAPHY_REPORT_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, place) AS INTEGER) AS rank, place,
+SELECT CAST(row_number() OVER (ORDER BY round(total_sales, 6) DESC, place) AS INTEGER) AS rank, place,
        round_even(total_sales, 0) AS total_sales, total_orders,
        round_even(avg_line_amount * 10, 0) / 10 AS avg_line_amount, unique_customers
 FROM (SELECT place, coalesce(sum(total_amount), 0)::DOUBLE AS total_sales,
              count(DISTINCT order_id) AS total_orders, avg(total_amount) AS avg_line_amount,
              count(DISTINCT customer_id) AS unique_customers
       FROM order_lines WHERE place IS NOT NULL GROUP BY place)
-ORDER BY total_sales DESC, place LIMIT 15
+ORDER BY round(total_sales, 6) DESC, place LIMIT 15
 """
 
 
@@ -58,10 +58,10 @@ LEADING_CATEGORY_SQL = """
 WITH pc AS (SELECT place, category, coalesce(sum(total_amount), 0)::DOUBLE AS sales
             FROM order_lines WHERE place IS NOT NULL AND category IS NOT NULL GROUP BY place, category),
 lead AS (SELECT place, category, sales FROM (
-           SELECT *, row_number() OVER (PARTITION BY place ORDER BY sales DESC, category) AS pos FROM pc)
+           SELECT *, row_number() OVER (PARTITION BY place ORDER BY round(sales, 6) DESC, category) AS pos FROM pc)
          WHERE pos = 1)
-SELECT CAST(row_number() OVER (ORDER BY sales DESC, place) AS INTEGER) AS rank, place, category, sales
-FROM lead ORDER BY sales DESC, place LIMIT 15
+SELECT CAST(row_number() OVER (ORDER BY round(sales, 6) DESC, place) AS INTEGER) AS rank, place, category, sales
+FROM lead ORDER BY round(sales, 6) DESC, place LIMIT 15
 """
 
 
@@ -78,11 +78,11 @@ WITH stats AS (SELECT place, coalesce(sum(total_amount), 0)::DOUBLE AS total_sal
 pc AS (SELECT place, category, coalesce(sum(total_amount), 0)::DOUBLE AS sales
        FROM order_lines WHERE place IS NOT NULL AND category IS NOT NULL GROUP BY place, category),
 lead AS (SELECT place, category, sales FROM (
-           SELECT *, row_number() OVER (PARTITION BY place ORDER BY sales DESC, category) AS pos FROM pc)
+           SELECT *, row_number() OVER (PARTITION BY place ORDER BY round(sales, 6) DESC, category) AS pos FROM pc)
          WHERE pos = 1)
 SELECT s.place, s.total_sales, s.total_orders, s.avg_line_amount, s.unique_customers,
        l.category AS leading_category, l.sales AS leading_sales,
-       CAST(row_number() OVER (ORDER BY s.total_sales DESC, s.place) AS INTEGER) AS sales_rank
+       CAST(row_number() OVER (ORDER BY round(s.total_sales, 6) DESC, s.place) AS INTEGER) AS sales_rank
 FROM stats s LEFT JOIN lead l ON s.place = l.place
 """
 
