@@ -19,6 +19,11 @@ def write_result(df: DataFrame, path: str, format: str = "parquet", partitions:
     out = df.coalesce(partitions) if partitions else df
     writer = out.write.mode("overwrite").format(format)
     if format == "csv":
-        writer = writer.option("header", "true")
+        # Keep blanks: stored spellings such as 'Pan ' must survive the round trip.
+        writer = (
+            writer.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     writer.save(path)
     return path

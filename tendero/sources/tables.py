@@ -134,7 +134,11 @@ def load_table(
     """
     reader = spark.read.format(format)
     if format == "csv":
-        reader = reader.option("header", "true")
+        reader = (
+            reader.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
         if schema is None:
             reader = reader.option("inferSchema", "true")
     for key, value in options.items():
