@@ -1,11 +1,12 @@
 """Sales KPIs kept up to date over order lines arriving as a stream.
 
 Sums are ordinary streaming aggregations. Exact distinct counts (orders,
-customers) are a streaming ``dropDuplicates`` on (key, value) followed by a
-count: the de-duplication state is partitioned by key hash across the state
-store, so it grows with the number of distinct values but never piles into
-one task. Each measure family runs as its own query with its own checkpoint
-over the same source; the reader joins their latest rows.
+customers) come from a streaming ``dropDuplicates`` on (key, value) that
+emits a 1 the first time a pair is seen: the de-duplication state is
+partitioned by the pair's hash across the state store, so it grows with the
+number of distinct values but never piles into one task. Amounts and these
+first-seen markers are unioned into one aggregation, so each job is a single
+query with one checkpoint and all its measures move together.
 
 No watermark is set: late rows must update the day (or district) they belong
 to, and nothing is dropped for lateness. State for the daily table is bounded
@@ -30,33 +31,61 @@ def _paths(work_dir: str, name: str) -> tuple[str, str]:
     return os.path.join(work_dir, "out", name), os.path.join(work_dir, "checkpoints", name)
 
 
-def start_sales_kpis(lines: DataFrame, work_dir: str, available_now: bool = True):
-    """Start the queries behind the headline sales KPIs; their state lives under ``work_dir``."""
-    totals = lines.agg(
-        sum_or_zero("total_amount").alias("total_sales"),
-        sum_or_zero(F.when(F.col("order_id").isNotNull(), F.col("total_amount"))).alias("order_amount"),
+def _measures(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One stream of per-row contributions: amounts from every row, plus a 1 for each
+    first-seen (keys, order) and (keys, customer) pair.
+
+    The two de-duplications keep their state in the state store, partitioned by
+    the pair; the union then feeds a single aggregation, so all measures
+    advance in the same micro-batch and share one checkpoint.
+    """
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    no_amount = F.lit(None).cast("double")
+    amounts = lines.select(
+        *keys,
+        F.col("total_amount").cast("double").alias("amount"),
+        F.when(F.col("order_id").isNotNull(), F.col("total_amount").cast("double")).alias("order_amount"),
+        zero.alias("new_order"),
+        zero.alias("new_customer"),
+    )
+    orders = (
+        lines.where(F.col("order_id").isNotNull())
+        .dropDuplicates([*keys, "order_id"])
+        .select(*keys, no_amount.alias("amount"), no_amount.alias("order_amount"), one.alias("new_order"), zero.alias("new_customer"))
     )
-    orders = lines.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]).agg(
-        F.count(F.lit(1)).alias("total_orders")
+    customers = (
+        lines.where(F.col("customer_id").isNotNull())
+        .dropDuplicates([*keys, "customer_id"])
+        .select(*keys, no_amount.alias("amount"), no_amount.alias("order_amount"), zero.alias("new_order"), one.alias("new_customer"))
     )
-    customers = lines.where(F.col("customer_id").isNotNull()).dropDuplicates(["customer_id"]).agg(
-        F.count(F.lit(1)).alias("total_customers")
+    return amounts.unionByName(orders).unionByName(customers)
+
+
+def start_sales_kpis(lines: DataFrame, work_dir: str, available_now: bool = True):
+    """Start the query behind the headline sales KPIs; its state lives under ``work_dir``."""
+    totals = _measures(lines, []).agg(
+        sum_or_zero("amount").alias("total_sales"),
+        sum_or_zero("order_amount").alias("order_amount"),
+        F.sum("new_order").alias("total_orders"),
+        F.sum("new_customer").alias("total_customers"),
     )
     return [
-        start_upsert_query(frame, *_paths(work_dir, name), name=f"sales_kpis_{name}_{os.path.basename(work_dir)}",
+        start_upsert_query(totals, *_paths(work_dir, "sales_kpis"), name=f"sales_kpis_{os.path.basename(work_dir)}",
                            available_now=available_now)
-        for name, frame in (("totals", totals), ("orders", orders), ("customers", customers))
     ]
 
 
 def read_sales_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current headline KPIs: sales, distinct orders and customers, and average order value."""
-    totals = read_latest(spark, _paths(work_dir, "totals")[0], [], "total_sales double, order_amount double")
-    orders = read_latest(spark, _paths(work_dir, "orders")[0], [], "total_orders bigint")
-    customers = read_latest(spark, _paths(work_dir, "customers")[0], [], "total_customers bigint")
-    merged = merge_single_rows(totals, orders, customers)
+    row = read_latest(
+        spark,
+        _paths(work_dir, "sales_kpis")[0],
+        [],
+        "total_sales double, order_amount double, total_orders bigint, total_customers bigint",
+    )
     n_orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint")
-    return merged.select(
+    filled = merge_single_rows(row)
+    return filled.select(
         F.coalesce(F.col("total_sales"), F.lit(0.0)).alias("total_sales"),
         n_orders.alias("total_orders"),
         F.coalesce(F.col("total_customers"), F.lit(0)).cast("bigint").alias("total_customers"),
@@ -67,44 +96,29 @@ def read_sales_kpis(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def start_place_sales(lines: DataFrame, work_dir: str, available_now: bool = True):
-    """Start the queries behind the per-district sales table."""
-    placed = lines.where(F.col("place").isNotNull())
-    totals = placed.groupBy("place").agg(sum_or_zero("total_amount").alias("total_sales"))
-    orders = (
-        placed.where(F.col("order_id").isNotNull())
-        .dropDuplicates(["place", "order_id"])
-        .groupBy("place")
-        .agg(F.count(F.lit(1)).alias("total_orders"))
-    )
-    customers = (
-        placed.where(F.col("customer_id").isNotNull())
-        .dropDuplicates(["place", "customer_id"])
+    """Start the query behind the per-district sales table."""
+    per_place = (
+        _measures(lines.where(F.col("place").isNotNull()), ["place"])
         .groupBy("place")
-        .agg(F.count(F.lit(1)).alias("unique_customers"))
+        .agg(
+            sum_or_zero("amount").alias("total_sales"),
+            F.sum("new_order").alias("total_orders"),
+            F.sum("new_customer").alias("unique_customers"),
+        )
     )
     return [
-        start_upsert_query(frame, *_paths(work_dir, name), name=f"place_sales_{name}_{os.path.basename(work_dir)}",
+        start_upsert_query(per_place, *_paths(work_dir, "place_sales"), name=f"place_sales_{os.path.basename(work_dir)}",
                            available_now=available_now)
-        for name, frame in (("place_totals", totals), ("place_orders", orders), ("place_customers", customers))
     ]
 
 
 def read_place_sales(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current per-district sales, distinct orders and distinct customers."""
-    totals = read_latest(spark, _paths(work_dir, "place_totals")[0], ["place"], "place string, total_sales double")
-    orders = read_latest(spark, _paths(work_dir, "place_orders")[0], ["place"], "place string, total_orders bigint")
-    customers = read_latest(
-        spark, _paths(work_dir, "place_customers")[0], ["place"], "place string, unique_customers bigint"
-    )
-    return (
-        totals.join(orders, "place", "left")
-        .join(customers, "place", "left")
-        .select(
-            "place",
-            "total_sales",
-            F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-            F.coalesce(F.col("unique_customers"), F.lit(0)).cast("bigint").alias("unique_customers"),
-        )
+    return read_latest(
+        spark,
+        _paths(work_dir, "place_sales")[0],
+        ["place"],
+        "place string, total_sales double, total_orders bigint, unique_customers bigint",
     )
 
 
