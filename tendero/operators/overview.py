@@ -27,16 +27,14 @@ def merge_single_rows(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def sales_kpis(order_lines: DataFrame) -> DataFrame:
-    """Total sales, distinct orders and customers, and average order value (per order).
+SALES_KPI_COLUMNS = ("total_sales", "total_orders", "total_customers", "avg_order_value")
+REVIEW_KPI_COLUMNS = ("avg_rating", "positive_pct")
 
-    Lines are first summed per (order, customer), which the map side
-    pre-aggregates; the distinct counts then run over that much smaller table.
-    Amounts are summed as given (returns are negative). An order whose amounts
-    are all null still counts, with value 0.
-    """
+
+def _sales_totals(order_lines: DataFrame) -> DataFrame:
+    """The sales KPIs plus ``transaction_rows``, from one scan of the order lines."""
     per_order = order_lines.groupBy("order_id", "customer_id").agg(
-        F.sum("total_amount").alias("amount")
+        F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("lines")
     )
     return per_order.agg(
         sum_or_zero("amount").alias("total_sales"),
@@ -46,15 +44,23 @@ def sales_kpis(order_lines: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), F.col("amount"))), F.lit(0.0))
             / F.nullif(F.count_distinct("order_id"), F.lit(0))
         ).alias("avg_order_value"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("transaction_rows"),
     )
 
 
-def review_kpis(reviews: DataFrame, positive: str = POSITIVE_LABEL) -> DataFrame:
-    """Mean star rating and the percentage of all reviews labelled exactly ``positive``.
+def sales_kpis(order_lines: DataFrame) -> DataFrame:
+    """Total sales, distinct orders and customers, and average order value (per order).
 
-    Null or differently spelled labels count as not positive and stay in the
-    denominator.
+    Lines are first summed per (order, customer), which the map side
+    pre-aggregates; the distinct counts then run over that much smaller table.
+    Amounts are summed as given (returns are negative). An order whose amounts
+    are all null still counts, with value 0.
     """
+    return _sales_totals(order_lines).select(*SALES_KPI_COLUMNS)
+
+
+def _review_totals(reviews: DataFrame, positive: str = POSITIVE_LABEL) -> DataFrame:
+    """The review KPIs plus ``review_rows``, from one scan of the reviews."""
     return reviews.agg(
         F.avg(F.col("rating").cast("double")).alias("avg_rating"),
         (
@@ -62,9 +68,19 @@ def review_kpis(reviews: DataFrame, positive: str = POSITIVE_LABEL) -> DataFrame
             * F.sum(F.when(F.col("sentiment") == positive, 1).otherwise(0))
             / F.nullif(F.count(F.lit(1)), F.lit(0))
         ).alias("positive_pct"),
+        F.count(F.lit(1)).alias("review_rows"),
     )
 
 
+def review_kpis(reviews: DataFrame, positive: str = POSITIVE_LABEL) -> DataFrame:
+    """Mean star rating and the percentage of all reviews labelled exactly ``positive``.
+
+    Null or differently spelled labels count as not positive and stay in the
+    denominator.
+    """
+    return _review_totals(reviews, positive).select(*REVIEW_KPI_COLUMNS)
+
+
 def table_sizes(order_lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Row count of each input, every row included."""
     return order_lines.agg(F.lit("order_lines").alias("table_name"), F.count(F.lit(1)).alias("row_count")).unionByName(
@@ -73,12 +89,9 @@ def table_sizes(order_lines: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def overview_dashboard(order_lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The six headline KPIs and both row counts as one row."""
-    sales = sales_kpis(order_lines)
-    review = review_kpis(reviews)
-    sizes = order_lines.agg(F.count(F.lit(1)).alias("transaction_rows"))
-    review_sizes = reviews.agg(F.count(F.lit(1)).alias("review_rows"))
-    return merge_single_rows(sales, review, sizes, review_sizes)
+    """The six headline KPIs and both row counts as one row (one scan of each table)."""
+    merged = merge_single_rows(_sales_totals(order_lines), _review_totals(reviews))
+    return merged.select(*SALES_KPI_COLUMNS, *REVIEW_KPI_COLUMNS, "transaction_rows", "review_rows")
 
 
 def preview(spark: SparkSession, path: str, n: int = 8, format: str = "parquet") -> DataFrame:
