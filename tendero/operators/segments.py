@@ -123,12 +123,13 @@ def best_fit(vectors: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED,
         if own:
             pool.shutdown()
 
-    def rank(fit):
-        model, cost = fit
-        sizes = model.summary.clusterSizes
-        return (sum(1 for n in sizes if n > 0) < k, cost)
-
-    return min(fits, key=rank)
+    # Cheapest first; only the candidate about to be chosen has its cluster
+    # sizes computed (one extra job), falling back when a cluster came back empty.
+    ordered = sorted(fits, key=lambda fit: fit[1])
+    for model, cost in ordered:
+        if len(model.clusterCenters()) == k and all(n > 0 for n in model.summary.clusterSizes):
+            return model, cost
+    return ordered[0]
 
 
 def _assign(scaled: DataFrame, zcols: list[str], centres: list[list[float]]) -> DataFrame:
