@@ -33,6 +33,7 @@ SEED = 42
 MAX_ITER = 300
 ELBOW_KS = tuple(range(2, 9))
 ROWS_PER_PARTITION = 250_000
+MAX_FIT_THREADS = 32
 POSITIVE_LABEL = "Positivo"
 
 
@@ -109,6 +110,13 @@ def _fit(vectors: DataFrame, k: int, seed: int):
     return model, model.summary.trainingCost
 
 
+def _fit_threads(vectors: DataFrame, fits: int) -> int:
+    """Concurrent fits: twice the cluster's default parallelism (a Lloyd iteration is a
+    short job, so overlapping their scheduling keeps the executors busy), capped."""
+    slots = vectors.sparkSession.sparkContext.defaultParallelism * 2
+    return max(1, min(fits, slots, MAX_FIT_THREADS))
+
+
 def best_fit(vectors: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED, pool: ThreadPoolExecutor | None = None):
     """Best (lowest within-cluster sum of squares) of ``n_init`` fits with seeds seed, seed+1, ...
 
@@ -116,7 +124,7 @@ def best_fit(vectors: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED,
     with k of them.
     """
     own = pool is None
-    pool = pool or ThreadPoolExecutor(max_workers=min(n_init, 8))
+    pool = pool or ThreadPoolExecutor(max_workers=_fit_threads(vectors, n_init))
     try:
         fits = list(pool.map(lambda s: _fit(vectors, k, s), [seed + i for i in range(n_init)]))
     finally:
@@ -239,7 +247,7 @@ def elbow_curve(
     n = scaled.count()
     vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
     usable = [k for k in ks if k <= n]
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=_fit_threads(vectors, len(usable) * n_init)) as pool:
         fits = {k: list(pool.map(lambda s, k=k: _fit(vectors, k, s), [seed + i for i in range(n_init)])) for k in usable}
     vectors.unpersist()
     return [(k, float(min(cost for _, cost in fits[k]))) for k in usable]
