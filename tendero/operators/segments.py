@@ -247,10 +247,15 @@ def elbow_curve(
     n = scaled.count()
     vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
     usable = [k for k in ks if k <= n]
-    with ThreadPoolExecutor(max_workers=_fit_threads(vectors, len(usable) * n_init)) as pool:
-        fits = {k: list(pool.map(lambda s, k=k: _fit(vectors, k, s), [seed + i for i in range(n_init)])) for k in usable}
+    jobs = [(k, seed + i) for k in usable for i in range(n_init)]
+    with ThreadPoolExecutor(max_workers=_fit_threads(vectors, len(jobs))) as pool:
+        # Every (k, seed) fit is submitted at once, so fits of different k overlap too.
+        costs = list(pool.map(lambda job: _fit(vectors, *job)[1], jobs))
     vectors.unpersist()
-    return [(k, float(min(cost for _, cost in fits[k]))) for k in usable]
+    best: dict[int, float] = {}
+    for (k, _), cost in zip(jobs, costs):
+        best[k] = min(cost, best.get(k, cost))
+    return [(k, float(best[k])) for k in usable]
 
 
 def segment_profiles(customers: DataFrame, cols: list[str] | tuple[str, ...] = FEATURES) -> DataFrame:
