@@ -69,7 +69,7 @@ PERSONA_STRATEGIES = {
     ),
     "Cliente Ocasional": (
         "Re-engagement campaign: a time-limited offer by e-mail, basket reminders "
-        "and a short satisfaction survey."
+        "and a short satisfaction questionnaire."
     ),
 }
 

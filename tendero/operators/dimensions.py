@@ -1,6 +1,6 @@
-"""Joining order lines to the fixed reference tables (districts, products).
+"""Joining order lines to the fixed lookup tables (districts, products).
 
-Reference tables are small, but their size is checked before they are
+Lookup tables are small, but their size is checked before they are
 broadcast: ``join_dimension`` counts the rows and broadcasts only up to
 ``max_rows``; beyond that the join is left to the planner (shuffle join, with
 adaptive skew handling for hot keys). Broadcasting matters here because the
@@ -19,7 +19,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``facts`` to a reference table, broadcasting it only when it has at most ``max_rows`` rows."""
+    """Join ``facts`` to a lookup table, broadcasting it only when it has at most ``max_rows`` rows."""
     small = dim.limit(max_rows + 1).count() <= max_rows
     return facts.join(F.broadcast(dim) if small else dim, on, how)
 

@@ -1,4 +1,4 @@
-"""Jobs joining order lines to the fixed reference tables: districts and products."""
+"""Jobs joining order lines to the fixed lookup tables: districts and products."""
 
 from __future__ import annotations
 
