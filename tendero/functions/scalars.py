@@ -60,16 +60,16 @@ PERSONA_NAMES = ("Cliente VIP", "Cliente Potencial", "Cliente Ocasional")
 # Recommended marketing action for each persona.
 PERSONA_STRATEGIES = {
     "Cliente VIP": (
-        "Loyalty programme with exclusive benefits: early access to new products, "
-        "free delivery and member-only discounts."
+        "Loyalty programme: member tiers with exclusive perks and priority service "
+        "to keep the best customers buying."
     ),
     "Cliente Potencial": (
-        "Activation campaign: second-purchase coupons, free samples or bundles of "
-        "complementary products."
+        "Activation campaign: an incentive on the next order, such as a coupon or a "
+        "bundle built from what they already buy."
     ),
     "Cliente Ocasional": (
-        "Re-engagement campaign: a time-limited offer by e-mail, basket reminders "
-        "and a short satisfaction questionnaire."
+        "Re-engagement campaign: a limited-time offer that reminds lapsed buyers of "
+        "the products they ordered before."
     ),
 }
 
