@@ -358,3 +358,27 @@ def customer_review_profile(features: DataFrame, reviews: DataFrame) -> DataFram
         F.try_divide(F.col("rating_sum"), F.col("rating_n").cast("double")).alias("avg_rating"),
         F.try_divide(F.lit(100.0) * F.col("n_positive"), F.nullif(n, F.lit(0)).cast("double")).alias("positive_pct"),
     )
+
+
+def repeat_purchase_rate(order_lines: DataFrame) -> DataFrame:
+    """Customers by month of their first order, and the share who ordered again.
+
+    Per non-null customer: the month of the earliest non-null ``order_date`` and
+    the number of distinct non-null orders (one aggregate by customer, partial
+    map-side, so a wholesale account does not overload a task). Customers
+    without any dated line have no cohort and are left out.
+    """
+    per_customer = (
+        order_lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("first_order"), F.count_distinct("order_id").alias("orders"))
+        .where(F.col("first_order").isNotNull())
+    )
+    return (
+        per_customer.groupBy(F.trunc(F.to_date("first_order"), "month").alias("cohort_month"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum(F.when(F.col("orders") >= 2, 1).otherwise(0)).cast("bigint").alias("repeat_customers"),
+        )
+        .withColumn("repeat_pct", F.lit(100.0) * F.col("repeat_customers") / F.col("customers"))
+    )

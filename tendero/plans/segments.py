@@ -112,3 +112,18 @@ r AS (SELECT customer_id, count(*) AS n, avg(rating) AS avg_rating,
 SELECT f.customer_id, f.total_spent, f.order_count, coalesce(r.n, 0) AS reviews, r.avg_rating, r.positive_pct
 FROM f LEFT JOIN r USING (customer_id)
 """
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per month of first order and the percentage who placed a second order."""
+    return sg.repeat_purchase_rate(read_table(spark, data_dir, "order_lines"))
+
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH c AS (SELECT customer_id, min(order_date) AS first_order, count(DISTINCT order_id) AS orders
+           FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT date_trunc('month', first_order)::DATE AS cohort_month, count(*) AS customers,
+       count(*) FILTER (WHERE orders >= 2) AS repeat_customers,
+       100.0 * count(*) FILTER (WHERE orders >= 2) / count(*) AS repeat_pct
+FROM c WHERE first_order IS NOT NULL GROUP BY 1
+"""

@@ -78,6 +78,7 @@ CASES = [
     ("full_analysis_run", fr.full_analysis_run, fr.FULL_ANALYSIS_RUN_SQL, ["export_name"]),
     ("sales_by_zone", cat.sales_by_zone, cat.SALES_BY_ZONE_SQL, ["zone"]),
     ("product_price_realization", cat.product_price_realization, cat.PRODUCT_PRICE_REALIZATION_SQL, ["product_id"]),
+    ("repeat_purchase_rate", sg.repeat_purchase_rate, sg.REPEAT_PURCHASE_RATE_SQL, ["cohort_month"]),
 ]
 
 
