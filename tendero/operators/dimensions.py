@@ -18,7 +18,9 @@ from tendero.functions import sum_or_zero
 MAX_BROADCAST_ROWS = 200_000
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_dimension(
+    facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Join ``facts`` to a lookup table, broadcasting it only when it has at most ``max_rows`` rows."""
     small = dim.limit(max_rows + 1).count() <= max_rows
     return facts.join(F.broadcast(dim) if small else dim, on, how)

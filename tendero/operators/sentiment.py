@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import round_half_even
+from tendero.operators.dimensions import join_dimension
 from tendero.operators import text as tx
 
 TEST_PCT = 20
@@ -85,7 +86,7 @@ def train_test_split(reviews: DataFrame, counts: dict[str, int], test_pct: float
     running = F.sum("_n").over(
         Window.partitionBy("sentiment").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # At most 16^SPLIT_BUCKET_DIGITS rows per class, so the bucket table is broadcast.
+    # At most 16^SPLIT_BUCKET_DIGITS rows per class: broadcast after a row-count check.
     state = buckets.select(
         "sentiment",
         "_bucket",
@@ -101,7 +102,7 @@ def train_test_split(reviews: DataFrame, counts: dict[str, int], test_pct: float
         .alias("_state"),
         (F.col("_quota") - F.col("_before")).alias("_need"),
     )
-    tagged = labelled.join(F.broadcast(state), ["sentiment", "_bucket"])
+    tagged = join_dimension(labelled, state, ["sentiment", "_bucket"], "inner")
     settled = tagged.where(F.col("_state") != "edge").select(
         "review_id", "sentiment", (F.col("_state") == "test").alias("is_test")
     )
