@@ -110,7 +110,8 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     An itemset of m items gives 2^m - 2 rules: each mask from 1 to 2^m - 2
     sends the items whose bit is set to the antecedent and the rest to the
     consequent. The supports of both sides are looked up by joining on the
-    sorted item arrays (every subset of a frequent itemset is frequent).
+    sorted item arrays (every subset of a frequent itemset is frequent); the
+    itemset table is broadcast when its row count allows.
     Besides the measure columns the result keeps ``a_items``, ``c_items`` and
     the integer counts ``n_a``, ``n_c``, ``n_ac`` for exact filtering.
     """
@@ -127,9 +128,12 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
         "n_ac",
     )
     counts = itemsets.select("items", "count")
-    rules = splits.join(
-        counts.select(F.col("items").alias("a_items"), F.col("count").alias("n_a")), "a_items"
-    ).join(counts.select(F.col("items").alias("c_items"), F.col("count").alias("n_c")), "c_items")
+    with_a = join_dimension(
+        splits, counts.select(F.col("items").alias("a_items"), F.col("count").alias("n_a")), "a_items", "inner"
+    )
+    rules = join_dimension(
+        with_a, counts.select(F.col("items").alias("c_items"), F.col("count").alias("n_c")), "c_items", "inner"
+    )
 
     n_a, n_c, n_ac = (F.col(c).cast("double") for c in ("n_a", "n_c", "n_ac"))
     s_a, s_c, s = n_a / n, n_c / n, n_ac / n
