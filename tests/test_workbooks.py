@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import os
+import tempfile
 import zipfile
 from datetime import datetime
 from xml.sax.saxutils import escape
@@ -130,3 +132,20 @@ def test_folder_ingestion_round_trip(spark):
         ("/up/ventas_1.xlsx", 12, 10001000003, None, None, "Pan 😀", None, None, 0, None, None, "c@d.pe"),
     ]
     assert result.lines.count() == 4
+
+
+def test_folder_listing_from_binary_files(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    os.makedirs(os.path.join(folder, "p000"))
+    with open(os.path.join(folder, "p000", "ventas_a.xlsx"), "wb") as fh:
+        fh.write(make_workbook(GOOD_ROWS))
+    with open(os.path.join(folder, "ventas_b.xlsx"), "wb") as fh:
+        fh.write(b"not a workbook")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("ignored: not a workbook name")
+    files = wb.read_workbook_folder(spark, folder)
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    result = wb.ingest_workbooks(files)
+    status = sorted((os.path.basename(r["path"]), r["status"]) for r in result.status.collect())
+    assert status == [("ventas_a.xlsx", "ok"), ("ventas_b.xlsx", "unreadable")]
+    assert result.lines.count() == 3
