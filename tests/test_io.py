@@ -35,6 +35,6 @@ def test_write_then_load_round_trip(spark, sf001, fmt):
 def test_unreadable_input_is_an_error(spark):
     folder = tempfile.mkdtemp(prefix="io-bad-")
     with open(os.path.join(folder, "part.parquet"), "wb") as fh:
-        fh.write(b"not a parquet file")
+        fh.write(b"not a parquet file")  # deliberately corrupted, made up for this test
     with pytest.raises(Exception):
         load_table(spark, folder, "parquet").count()

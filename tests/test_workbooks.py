@@ -94,6 +94,7 @@ def test_reader_handles_sparse_cells_and_both_string_kinds():
 
 
 def test_unreadable_bytes_raise():
+    # Deliberately corrupted bytes, made up for this test.
     with pytest.raises(UnreadableWorkbook):
         read_first_sheet(b"PK\x03\x04 truncated")
 
@@ -101,6 +102,7 @@ def test_unreadable_bytes_raise():
 def test_folder_ingestion_round_trip(spark):
     missing_email = [[c for c in row if c != "email"][: len(HEADER) - 1] for row in GOOD_ROWS[:2]]
     missing_email[0] = [h for h in HEADER if h != "email"]
+    # Workbooks made up for this test; roto.xlsx is deliberately truncated.
     files = spark.createDataFrame(
         [
             ("/up/ventas_1.xlsx", datetime(2025, 1, 1), 1, make_workbook(GOOD_ROWS)),
@@ -140,7 +142,7 @@ def test_folder_listing_from_binary_files(spark):
     with open(os.path.join(folder, "p000", "ventas_a.xlsx"), "wb") as fh:
         fh.write(make_workbook(GOOD_ROWS))
     with open(os.path.join(folder, "ventas_b.xlsx"), "wb") as fh:
-        fh.write(b"not a workbook")
+        fh.write(b"not a workbook")  # deliberately unreadable, made up for this test
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("ignored: not a workbook name")
     files = wb.read_workbook_folder(spark, folder)
