@@ -15,8 +15,8 @@ from tendero.operators import sentiment as st
 from tendero.operators import text as tx
 from tendero.sources.tables import ORDER_LINES_SCHEMA, InputValidationError, validate_inputs
 
+# Order lines made up for this test: customer, order, product, category, quantity, amount, place.
 LINES = [
-    # customer, order, product, category, quantity, amount, place
     (1, 10, "pan", "food", 2, 10.0, "Lima"),
     (1, 10, "leche", "drink", 1, 20.0, "Lima"),
     (1, 11, "pan", "food", 1, 30.0, "Cusco"),
@@ -117,6 +117,7 @@ def test_no_frequent_itemsets_gives_empty_results(spark):
     assert tuple(result.summary().first()) == (0, 0)
 
 
+# Reviews made up for this test.
 REVIEWS = [
     Row(review_id=1, customer_id=1, order_id=1, review_text="Muy bueno", rating=5, sentiment="Positivo"),
     Row(review_id=2, customer_id=1, order_id=2, review_text="bueno y BUENO", rating=5, sentiment="Positivo"),
