@@ -92,16 +92,18 @@ def _vectors(scaled: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _sized(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """About ``ROWS_PER_PARTITION`` customers per partition for the fits.
+    """About ``ROWS_PER_PARTITION`` customers per partition, in a fixed layout, for the fits.
 
     Every Lloyd iteration is a Spark job over these partitions; many tiny
     partitions make each iteration cost more in scheduling than in work,
-    while large inputs still spread over the whole cluster.
+    while large inputs still spread over the whole cluster. Rows are hashed
+    to partitions by customer and sorted inside them: k-means|| samples by
+    position, and rows coming out of a shuffle have no fixed order, so this
+    is what makes a fit with a given seed repeatable.
     """
     cap = max(1, vectors.sparkSession.sparkContext.defaultParallelism * 4)
     parts = max(1, min(cap, math.ceil(n_rows / ROWS_PER_PARTITION)))
-    current = vectors.rdd.getNumPartitions()
-    return vectors.coalesce(parts) if parts <= current else vectors.repartition(parts)
+    return vectors.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
 
 
 def _fit(vectors: DataFrame, k: int, seed: int):

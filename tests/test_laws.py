@@ -167,3 +167,11 @@ def test_label_domain_is_sorted_and_distinct(spark, sf001):
     reviews = read_table(spark, sf001, "reviews")
     got = [r[0] for r in ov.label_domain(reviews, "sentiment").collect()]
     assert got == sorted(set(got)) and None not in got
+
+
+def test_segmentation_is_repeatable(spark, odd_dir):
+    runs = []
+    for _ in range(2):
+        seg = sg.segment_customers(sg.customer_features(read_table(spark, odd_dir, "order_lines")))
+        runs.append(sorted((r["customer_id"], r["cluster"]) for r in seg.customers.collect()))
+    assert runs[0] == runs[1]
