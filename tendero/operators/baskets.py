@@ -135,21 +135,41 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
         with_a, counts.select(F.col("items").alias("c_items"), F.col("count").alias("n_c")), "c_items", "inner"
     )
 
+    # Measures are built in stages (supports, then leverage and Zhang's divisor,
+    # then the rest) so that each projection stays small enough for whole-stage
+    # code generation; written as one projection, the repeated sub-expressions
+    # exceed the JVM's method size limit and Spark falls back to interpreting.
     n_a, n_c, n_ac = (F.col(c).cast("double") for c in ("n_a", "n_c", "n_ac"))
-    s_a, s_c, s = n_a / n, n_c / n, n_ac / n
-    confidence = n_ac / n_a
-    leverage = s - s_a * s_c
-    zhang_div = F.greatest(s * (F.lit(1.0) - s_a), s_a * (s_c - s))
-    return rules.select(
+    base = rules.select(
+        "a_items",
+        "c_items",
+        "n_a",
+        "n_c",
+        "n_ac",
+        (n_a / n).alias("antecedent_support"),
+        (n_c / n).alias("consequent_support"),
+        (n_ac / n).alias("support"),
+        (n_ac / n_a).alias("confidence"),
+        (n_ac * F.lit(n) / (n_a * n_c)).alias("lift"),
+        ((n_ac / n_a + n_ac / n_c) / 2.0).alias("kulczynski"),
+    )
+    s_a, s_c, s, confidence = (F.col(c) for c in ("antecedent_support", "consequent_support", "support", "confidence"))
+    staged = base.select(
+        "*",
+        (s - s_a * s_c).alias("leverage"),
+        F.greatest(s * (F.lit(1.0) - s_a), s_a * (s_c - s)).alias("_zhang_div"),
+    )
+    leverage, zhang_div = F.col("leverage"), F.col("_zhang_div")
+    return staged.select(
         itemset_text("a_items").alias("antecedents"),
         itemset_text("c_items").alias("consequents"),
-        s_a.alias("antecedent_support"),
-        s_c.alias("consequent_support"),
-        s.alias("support"),
-        confidence.alias("confidence"),
-        (n_ac * F.lit(n) / (n_a * n_c)).alias("lift"),
+        "antecedent_support",
+        "consequent_support",
+        "support",
+        "confidence",
+        "lift",
         F.lit(1.0).alias("representativity"),
-        leverage.alias("leverage"),
+        "leverage",
         F.when(F.col("n_ac") == F.col("n_a"), F.lit(float("inf")))
         .otherwise((F.lit(1.0) - s_c) / (F.lit(1.0) - confidence))
         .alias("conviction"),
@@ -158,7 +178,7 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
         F.when(F.col("n_c") == F.lit(n_baskets), F.lit(0.0))
         .otherwise((confidence - s_c) / (F.lit(1.0) - s_c))
         .alias("certainty"),
-        ((n_ac / n_a + n_ac / n_c) / 2.0).alias("kulczynski"),
+        "kulczynski",
         "a_items",
         "c_items",
         "n_a",
