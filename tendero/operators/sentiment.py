@@ -236,34 +236,49 @@ def predict(model: NaiveBayesModel, scores: DataFrame) -> DataFrame:
     return scores.select("review_id", _argmax(model.classes, cols).alias("predicted_sentiment"))
 
 
-def predict_proba(model: NaiveBayesModel, scores: DataFrame) -> DataFrame:
-    """One row per review and class with the softmax of the class scores."""
-    classes = model.classes
+def _softmax_parts(classes: list[str], scores: DataFrame) -> DataFrame:
+    """Scores plus ``_e<i> = exp(score_i - max)`` per class and their sum ``_total``.
+
+    Built in stages (max, then exponentials, then the sum) so that the
+    projection stays small enough for whole-stage code generation when there
+    are many classes.
+    """
     cols = [f"_s{i}" for i in range(len(classes))]
     best = F.greatest(*[F.col(s) for s in cols]) if len(cols) > 1 else F.col(cols[0])
-    exps = [F.exp(F.col(s) - best) for s in cols]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
+    staged = scores.select("review_id", *cols, best.alias("_best"))
+    staged = staged.select(
+        "review_id", *cols, *[F.exp(F.col(s) - F.col("_best")).alias(f"_e{i}") for i, s in enumerate(cols)]
+    )
+    total = F.col("_e0")
+    for i in range(1, len(cols)):
+        total = total + F.col(f"_e{i}")
+    return staged.select("*", total.alias("_total"))
+
+
+def predict_proba(model: NaiveBayesModel, scores: DataFrame) -> DataFrame:
+    """One row per review and class with the softmax of the class scores."""
+    parts = _softmax_parts(model.classes, scores)
     probs = F.array(
-        *[F.struct(F.lit(c).alias("label"), (e / total).alias("probability")) for c, e in zip(classes, exps)]
+        *[
+            F.struct(F.lit(c).alias("label"), (F.col(f"_e{i}") / F.col("_total")).alias("probability"))
+            for i, c in enumerate(model.classes)
+        ]
     )
-    return scores.select("review_id", F.explode(probs).alias("p")).select("review_id", "p.label", "p.probability")
+    return parts.select("review_id", F.explode(probs).alias("p")).select("review_id", "p.label", "p.probability")
 
 
 def predict_with_probability(model: NaiveBayesModel, scores: DataFrame) -> DataFrame:
-    """``review_id``, ``predicted_sentiment`` and the predicted class's probability."""
+    """``review_id``, ``predicted_sentiment`` and the predicted class's probability.
+
+    The predicted class has the highest score, so its share is ``1 / _total``.
+    """
     classes = model.classes
     cols = [f"_s{i}" for i in range(len(classes))]
-    best = F.greatest(*[F.col(s) for s in cols]) if len(cols) > 1 else F.col(cols[0])
-    total = None
-    for s in cols:
-        e = F.exp(F.col(s) - best)
-        total = e if total is None else total + e
-    return scores.select(
+    parts = _softmax_parts(classes, scores)
+    return parts.select(
         "review_id",
         _argmax(classes, cols).alias("predicted_sentiment"),
-        (F.lit(1.0) / total).alias("probability"),
+        (F.lit(1.0) / F.col("_total")).alias("probability"),
     )
 
 
