@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import exact_at_least, itemset_text, min_count_for_share, rule_label
-from tendero.operators.dimensions import join_dimension
+from tendero.operators.dimensions import MAX_BROADCAST_ROWS, join_dimension
 from tendero.operators.overview import merge_single_rows
 
 MIN_SUPPORT = 0.01
@@ -128,11 +128,20 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
         "n_ac",
     )
     counts = itemsets.select("items", "count")
+    n_sets = counts.limit(MAX_BROADCAST_ROWS + 1).count()
     with_a = join_dimension(
-        splits, counts.select(F.col("items").alias("a_items"), F.col("count").alias("n_a")), "a_items", "inner"
+        splits,
+        counts.select(F.col("items").alias("a_items"), F.col("count").alias("n_a")),
+        "a_items",
+        "inner",
+        rows=n_sets,
     )
     rules = join_dimension(
-        with_a, counts.select(F.col("items").alias("c_items"), F.col("count").alias("n_c")), "c_items", "inner"
+        with_a,
+        counts.select(F.col("items").alias("c_items"), F.col("count").alias("n_c")),
+        "c_items",
+        "inner",
+        rows=n_sets,
     )
 
     # Measures are built in stages (supports, then leverage and Zhang's divisor,

@@ -19,10 +19,18 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def join_dimension(
-    facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+    facts: DataFrame,
+    dim: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a lookup table, broadcasting it only when it has at most ``max_rows`` rows."""
-    small = dim.limit(max_rows + 1).count() <= max_rows
+    """Join ``facts`` to a lookup table, broadcasting it only when it has at most ``max_rows`` rows.
+
+    ``rows`` may pass an already known row count of ``dim``.
+    """
+    small = (dim.limit(max_rows + 1).count() if rows is None else rows) <= max_rows
     return facts.join(F.broadcast(dim) if small else dim, on, how)
 
 
