@@ -43,14 +43,16 @@ def require_two_labels(reviews: DataFrame) -> None:
 def by_review(reviews: DataFrame) -> DataFrame:
     """Reviews hash-partitioned by ``review_id`` (one shuffle of the text).
 
-    The partition count is given explicitly (``spark.sql.shuffle.partitions``):
-    tokenising is CPU-bound, and adaptive execution would otherwise merge a
-    shuffle that is small in bytes into a few partitions and tokenise the
-    whole text in a few tasks. Every later per-review step (term counts, L2
-    norms, class scores, joining predictions back) reuses this partitioning.
+    The partition count is given explicitly: two tasks per core of the
+    cluster, at most ``spark.sql.shuffle.partitions``. Tokenising is
+    CPU-bound, and adaptive execution would otherwise merge a shuffle that is
+    small in bytes into a few partitions and tokenise the whole text in a few
+    tasks. Every later per-review step (term counts, L2 norms, class scores,
+    joining predictions back) reuses this partitioning.
     """
     spark = reviews.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(configured, spark.sparkContext.defaultParallelism * 2))
     return reviews.repartition(n, "review_id")
 
 
