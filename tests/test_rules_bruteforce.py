@@ -38,7 +38,7 @@ def brute_force(baskets, min_support, min_conf, min_lift):
     return counts, rules
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     baskets=hs.lists(hs.lists(hs.sampled_from(ITEMS), unique=True, max_size=5), min_size=1, max_size=30),
     min_support=hs.sampled_from([0.05, 0.1, 0.2, 0.35]),
