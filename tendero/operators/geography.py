@@ -137,11 +137,13 @@ def approx_customers_per_place(order_lines: DataFrame, relative_sd: float = 0.01
     )
 
 
-def approx_line_amount_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_line_amount_quantiles(order_lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per place.
 
     ``percentile_approx`` keeps a Greenwald-Khanna summary per place whose rank
-    error is at most n / accuracy.
+    error is at most n / accuracy: 0.1% of the place's lines by default, ten
+    times inside a 1% tolerance, with a summary whose size does not grow with
+    the number of lines.
     """
     q = F.percentile_approx(F.col("total_amount"), [0.5, 0.9], accuracy)
     return (
