@@ -142,8 +142,8 @@ def approx_line_amount_quantiles(order_lines: DataFrame, accuracy: int = 1000) -
 
     ``percentile_approx`` keeps a Greenwald-Khanna summary per place whose rank
     error is at most n / accuracy: 0.1% of the place's lines by default, ten
-    times inside a 1% tolerance, with a summary whose size does not grow with
-    the number of lines.
+    times inside a 1% tolerance, with a summary that grows only
+    logarithmically with the number of lines.
     """
     q = F.percentile_approx(F.col("total_amount"), [0.5, 0.9], accuracy)
     return (
