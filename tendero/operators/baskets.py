@@ -68,6 +68,7 @@ def order_baskets(order_lines: DataFrame, item: str = "product_name") -> DataFra
 def basket_size_distribution(baskets: DataFrame) -> DataFrame:
     """Number and share of baskets by size, empty baskets included."""
     counts = baskets.groupBy("size").agg(F.count(F.lit(1)).alias("orders"))
+    # One row per basket size, so the total's window is tiny.
     total = F.sum("orders").over(Window.partitionBy())
     return counts.select("size", "orders", (F.lit(100.0) * F.col("orders") / total).alias("pct"))
 
@@ -229,6 +230,7 @@ def top_rule_labels(top: DataFrame, n: int = 10) -> DataFrame:
         top.orderBy(*order)
         .limit(n)
         .select(
+            # Numbering over the n rows kept by the limit.
             F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
             rule_label("antecedents", "consequents").alias("label"),
             "lift",

@@ -45,6 +45,7 @@ def top_places(df: DataFrame, n: int = TOP_PLACES, by: str = "total_sales") -> D
     """
     order = [money_order(by).desc(), F.col("place").asc()]
     top = df.orderBy(*order).limit(n)
+    # The numbering window spans only the n rows kept by the limit.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
@@ -107,6 +108,7 @@ def place_report(order_lines: DataFrame) -> DataFrame:
     leaders = leading_categories(order_lines).select(
         "place", F.col("category").alias("leading_category"), F.col("sales").alias("leading_sales")
     )
+    # Ranked over the aggregated table: one row per place, not per line.
     rank = F.row_number().over(Window.orderBy(money_order("total_sales").desc(), F.col("place").asc()))
     return (
         stats.join(leaders, "place", "left")

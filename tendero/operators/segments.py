@@ -284,6 +284,7 @@ def segment_personas(customers: DataFrame) -> DataFrame:
             F.avg(F.col("order_count").cast("double")).alias("mean_order_count"),
         )
     )
+    # One row per cluster (k rows), so the maxima's window is tiny.
     everything = Window.partitionBy()
     spent = F.try_divide(F.col("mean_total_spent"), F.nullif(F.max("mean_total_spent").over(everything), F.lit(0.0)))
     freq = F.try_divide(F.col("mean_order_count"), F.nullif(F.max("mean_order_count").over(everything), F.lit(0.0)))
