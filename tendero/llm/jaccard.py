@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.llm.components import connected_components
+from tendero.llm.filters import join_few
 from tendero.llm.shingles import shingle_set
 from tendero.llm.tables import read_corpus, saved
 
@@ -41,6 +42,7 @@ BATCH_ROWS = 2048
 # Shingles remembered as frequent; they only order the leading shingles.
 FREQUENT = 100_000
 SLICE = 1 << 20
+_OTHER_ORDER = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +74,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = saved(
         texts.mapInPandas(
             lambda batches: _profiles(batches, order),
-            "id long, n long, digest binary, bits binary, leading array<long>",
+            "id long, n long, digest binary, kin long, bits binary, leading array<long>",
         ),
         "profiles",
     )
     # Equal sets are one class, compared once, under the smallest id.
     classes = profiles.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first_id"))
-    members = saved(profiles.select("id", "n", "digest").join(classes, "digest", "left"), "classes")
+    members = saved(profiles.select("id", "n", "digest", "kin").join(classes, "digest", "left"), "classes")
     copies = members.where("first_id < id").select("id", F.col("first_id").alias("other"))
     bits = profiles.select("id", "n", "bits")
 
@@ -153,15 +155,22 @@ def _profiles(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator
                 rank = np.where(known[at] == shingles, ranks[at] + 1, 0)
             leading = shingles[np.lexsort((shingles, rank))[: n - _needed(n) + 1]]
             digest = xxhash.xxh3_128_digest(shingles.tobytes())
-            rows.append((n, digest, _bitmap(shingles), leading.view(np.int64)))
-        out = pd.DataFrame(rows, columns=["n", "digest", "bits", "leading"])
+            rows.append((n, digest, _kin(shingles), _bitmap(shingles), leading.view(np.int64)))
+        out = pd.DataFrame(rows, columns=["n", "digest", "kin", "bits", "leading"])
         out.insert(0, "id", batch["id"].astype("Int64").array)
         yield out
 
 
+def _kin(shingles: np.ndarray) -> int:
+    """A number that similar sets often share: their first shingles in two random orders."""
+    if not len(shingles):
+        return 0
+    return hash((int(shingles[0]), int((shingles ^ _OTHER_ORDER).min())))
+
+
 def _bitmap(shingles: np.ndarray) -> bytes:
-    """One bit per shingle, in four to eight times as many places, by its leading bits."""
-    power = max(6, int(len(shingles)).bit_length() + 2)
+    """One bit per shingle, in two to four times as many places, by its leading bits."""
+    power = max(6, int(len(shingles)).bit_length() + 1)
     bits = np.zeros(1 << power, bool)
     bits[(shingles >> np.uint64(64 - power)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
@@ -177,18 +186,18 @@ def _folded(bitmap: bytes, size: int) -> np.ndarray:
 
 def _shared_leading(profiles: DataFrame, members: DataFrame) -> DataFrame:
     """Leading shingles of more than one class: ``(shingle, id, n, low)``, low the smallest id."""
-    leading = profiles.where("id is not null").select("id", "n", F.explode("leading").alias("shingle"))
+    leading = profiles.where("id is not null").select("id", F.explode("leading").alias("shingle"))
     spans = leading.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    first_ids = members.where("id = first_id").select("id").distinct()
-    rows = leading.join(spans, "shingle").select("shingle", "id", "n", "low").join(first_ids, "id", "left_semi")
-    return saved(rows, "shared-shingles")
+    spans = saved(spans.select("shingle", "low"), "shared-spans")
+    first_ids = members.where("id = first_id").groupBy("id").agg(F.max("n").alias("n"), F.max("kin").alias("kin"))
+    return saved(join_few(leading, spans, "shingle").join(first_ids, "id"), "shared-shingles")
 
 
 def _remaining(shared: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What is still to compare: documents with groups outside their family.
 
     Families of two or more are cut into groups of about ``GROUP_ROWS``;
-    documents without a family are grouped by their smallest shared shingle.
+    documents without a family are grouped with what looks like them.
     The smaller family asks the larger one.
     """
     sizes = families.groupBy("component_id").agg(F.count("*").alias("size"))
@@ -196,13 +205,13 @@ def _remaining(shared: DataFrame, families: DataFrame) -> tuple[DataFrame, DataF
         shared.join(families, "id", "left")
         .join(sizes, "component_id", "left")
         .select(
-            "shingle", "id", "n", F.coalesce("component_id", "id").alias("family"), F.coalesce("size", F.lit(1)).alias("size")
+            "shingle", "id", "n", "kin", F.coalesce("component_id", "id").alias("family"), F.coalesce("size", F.lit(1)).alias("size")
         )
     )
     mixed = placed.groupBy("shingle").agg(F.min("family").alias("a"), F.max("family").alias("b")).where("a < b")
     placed = saved(placed.join(mixed.select("shingle"), "shingle"), "unsettled")
-    keys = placed.groupBy("id", "n", "family", "size").agg(F.min("shingle").alias("shingle"))
-    keys = keys.withColumn("kin", F.when(F.col("size") > 1, F.col("family")).otherwise(F.col("shingle")))
+    keys = placed.select("id", "n", "family", "size", "kin").distinct()
+    keys = keys.withColumn("kin", F.when(F.col("size") > 1, F.col("family")).otherwise(F.col("kin")))
     counts = keys.groupBy("size", "kin").agg(F.count("*").alias("rows"))
     groups = saved(
         keys.join(counts, ["size", "kin"]).select(
@@ -246,15 +255,15 @@ def _compare(texts: DataFrame, bits: DataFrame, asking: DataFrame, groups: DataF
     wanted = asking.select("grp").distinct()
     groups = saved(groups.join(wanted, "grp", "left_semi"), "asked-groups")
     batches = F.expr(f"pmod(xxhash64(grp), {groups.count() // BATCH_ROWS + 1})")
-    unions = groups.join(bits, "id").groupBy(batches).applyInPandas(_unions, "grp long, held binary")
+    unions = groups.join(bits, "id").groupBy(batches).applyInPandas(_unions, "grp long, held binary, least long, most long")
     near = asking.join(bits, "id").join(unions, "grp").mapInPandas(_bounded, "id long, family long, grp long")
     near = saved(near, "qualified")
 
     salts = near.groupBy("grp").agg(F.ceil(F.count("*") / ASKING_ROWS).cast("int").alias("salts"))
     opened = groups.join(salts, "grp").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     asked = near.join(salts, "grp").withColumn("salt", F.expr("cast(pmod(xxhash64(id), salts) as int)"))
-    ids = near.select("id").unionAll(opened.select("id")).distinct()
-    sets = saved(texts.join(ids, "id").mapInPandas(_sets, "id long, shingles binary"), "sets")
+    ids = saved(near.select("id").unionAll(opened.select("id")).distinct(), "ids-to-open")
+    sets = saved(join_few(texts, ids, "id").mapInPandas(_sets, "id long, shingles binary"), "sets")
     batches = F.expr(f"pmod(xxhash64(grp, salt), {near.count() // BATCH_ROWS + 1})")
     columns = ["grp", "salt", "id", "family", "shingles"]
     members = opened.join(sets, "id").select(columns).toDF(*columns)
@@ -269,13 +278,14 @@ def _compare(texts: DataFrame, bits: DataFrame, asking: DataFrame, groups: DataF
 
 
 def _unions(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each group, the bitmap of the shingles that any member has."""
+    """For each group, the bitmap of the shingles that any member has, and the sizes of its sets."""
     unions = {}
     for grp, bits in zip(rows["grp"], rows["bits"], strict=True):
         held = unions.get(grp, bits)
         size = min(len(held), len(bits))
         unions[grp] = (_folded(held, size) | _folded(bits, size)).tobytes()
-    return pd.DataFrame({"grp": list(unions), "held": list(unions.values())})
+    sizes = rows.groupby("grp")["n"].agg(least="min", most="max").reset_index()
+    return pd.DataFrame({"grp": list(unions), "held": list(unions.values())}).merge(sizes, on="grp")
 
 
 def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -286,7 +296,11 @@ def _bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for batch in batches:
         keep = []
-        for n, bits, held in zip(batch["n"], batch["bits"], batch["held"], strict=True):
+        columns = [batch[name] for name in ("n", "bits", "held", "least", "most")]
+        for n, bits, held, least, most in zip(*columns, strict=True):
+            if _needed(least) > n or _needed(n) > most:
+                keep.append(False)
+                continue
             size = min(len(bits), len(held))
             missing = np.bitwise_count(_folded(bits, size) & ~_folded(held, size)).sum()
             keep.append(missing <= n - _needed(n))
