@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Places of a filter: 32 MB at most. Beyond some ten million keys it only lets more rows pass.
-MOST_PLACES = 1 << 28
+# Places of a filter: 4 MB. Beyond some millions of keys it lets more and more rows pass.
+MOST_PLACES = 1 << 25
 
 
 def join_few(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
