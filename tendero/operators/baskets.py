@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tendero.functions import exact_at_least, itemset_text, min_count_for_share, rule_label
 from tendero.operators.dimensions import MAX_BROADCAST_ROWS, join_dimension
 from tendero.operators.overview import merge_single_rows
+from tendero.sources.sinks import stored
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
@@ -319,12 +319,12 @@ def mine_rules(
 ) -> MiningResult:
     """Baskets to itemsets, rules, filtered rules and the top-n table.
 
-    The baskets are persisted while they are counted and mined, and the
+    The baskets are stored while they are counted and mined, and the
     itemsets while rules are derived from them.
     """
-    baskets = baskets.persist(StorageLevel.MEMORY_AND_DISK)
+    baskets = stored(baskets, "baskets")
     n = baskets.count()
-    itemsets = frequent_itemsets(baskets, min_support, n).persist(StorageLevel.MEMORY_AND_DISK)
+    itemsets = stored(frequent_itemsets(baskets, min_support, n), "itemsets")
     rules = association_rules(itemsets, n)
     filtered = filter_rules(rules, n, min_confidence, min_lift)
     return MiningResult(n, baskets, itemsets, rules, filtered, top_rules(filtered, top_n))

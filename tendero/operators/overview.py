@@ -7,6 +7,7 @@ shuffles carry pre-aggregated rows. Distinct counts are exact.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,8 +111,7 @@ def preview(spark: SparkSession, path: str, n: int = 8, format: str = "parquet")
         if found >= n:
             break
         rows = (
-            spark.read.format(format)
-            .load(file_path)
+            table.where(F.col("_metadata.file_path").endswith(urlsplit(file_path).path))
             .select("*", F.col("_metadata.row_index").alias("_row_index"))
             .where(F.col("_row_index") < n - found)
         )

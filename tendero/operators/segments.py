@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import PERSONA_NAMES, persona_strategy, round_half_even, segment_label, sum_or_zero
+from tendero.sources.sinks import stored
 
 FEATURES = ("total_spent", "avg_spent", "order_count", "unique_categories")
 K = 3
@@ -101,8 +102,7 @@ def _sized(vectors: DataFrame, n_rows: int) -> DataFrame:
     position, and rows coming out of a shuffle have no fixed order, so this
     is what makes a fit with a given seed repeatable.
     """
-    cap = max(1, vectors.sparkSession.sparkContext.defaultParallelism * 4)
-    parts = max(1, min(cap, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     return vectors.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
 
 
@@ -152,7 +152,7 @@ def _assign(scaled: DataFrame, zcols: list[str], centres: list[list[float]]) ->
     return scaled.withColumn("cluster", cluster.cast("int"))
 
 
-def lloyd_fixed_point(scaled: DataFrame, zcols: list[str], centres: list[list[float]], max_rounds: int = 50):
+def lloyd_fixed_point(scaled: DataFrame, zcols: list[str], centres: list[list[float]], max_rounds: int = 1000):
     """Iterate assignment and means from ``centres`` until the means stop moving (to 1e-12).
 
     Returns the final centres (means of the final assignment, empty clusters
@@ -173,8 +173,8 @@ def lloyd_fixed_point(scaled: DataFrame, zcols: list[str], centres: list[list[fl
         )
         current = means
         if settled:
-            break
-    return current
+            return current
+    raise RuntimeError(f"cluster means still move after {max_rounds} rounds")
 
 
 @dataclass
@@ -201,16 +201,21 @@ def segment_customers(
     """
     chosen = select_features(cols)
     zcols = [f"z_{c}" for c in chosen]
-    scaled = standardize(features, chosen).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = stored(standardize(features, chosen), "scaled")
     n = scaled.count()
     if n == 0:
         empty = features.select(
             "*", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("string").alias("cluster_label")
         )
         return Segmentation(empty, chosen, [], 0.0)
-    vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
-    model, _ = best_fit(vectors, min(k, n), n_init, seed)
-    centres = lloyd_fixed_point(scaled, zcols, [list(map(float, c)) for c in model.clusterCenters()])
+    if min(k, n) == 1:
+        starts = [[0.0] * len(zcols)]
+    else:
+        vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
+        model, _ = best_fit(vectors, min(k, n), n_init, seed)
+        starts = [list(map(float, c)) for c in model.clusterCenters()]
+        vectors.unpersist()
+    centres = lloyd_fixed_point(scaled, zcols, starts)
     assigned = _assign(scaled, zcols, centres)
     inertia_row = assigned.select(
         sum(
@@ -221,7 +226,6 @@ def segment_customers(
             F.lit(0.0),
         ).alias("d")
     ).agg(F.sum("d")).first()
-    vectors.unpersist()
     clustered = assigned.select("customer_id", "cluster")
     out = features.join(clustered, "customer_id", "left").select(
         "customer_id",
@@ -245,10 +249,10 @@ def elbow_curve(
     persisted vector table and run concurrently.
     """
     chosen = select_features(cols)
-    scaled = standardize(features, chosen)
+    scaled = stored(standardize(features, chosen), "scaled")
     n = scaled.count()
     vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
-    usable = [k for k in ks if k <= n]
+    usable = [k for k in ks if 1 < k <= n]
     jobs = [(k, seed + i) for k in usable for i in range(n_init)]
     with ThreadPoolExecutor(max_workers=_fit_threads(vectors, len(jobs))) as pool:
         # Every (k, seed) fit is submitted at once, so fits of different k overlap too.

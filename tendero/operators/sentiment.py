@@ -13,13 +13,13 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import round_half_even
 from tendero.operators.dimensions import join_dimension
 from tendero.operators import text as tx
+from tendero.sources.sinks import stored
 
 TEST_PCT = 20
 SEED = 42
@@ -331,7 +331,7 @@ def classification_report(test_predictions: DataFrame) -> DataFrame:
         F.try_divide(F.lit(2.0) * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")),
         F.lit(0.0),
     )
-    per = per.withColumn("f1", f1).persist(StorageLevel.MEMORY_AND_DISK)
+    per = stored(per.withColumn("f1", f1), "class-report")
     total = F.sum("support")
     macro = per.agg(
         F.lit("macro avg").alias("label"),
@@ -407,11 +407,8 @@ def train_sentiment(
     """Vocabulary and TF-IDF on all reviews, stratified split, Naive Bayes on the training rows.
 
     Fails with a clear error when fewer than two labels exist. The term
-    counts and weights are persisted because the vocabulary, the fit and the
-    scoring all read them.
+    weights are stored because the fit and the scoring both read them.
     """
-    # The reviews are partitioned by review_id once; every per-review step reuses it.
-    reviews = tx.by_review(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     # One pass gives the label guard, the class sizes and the number of reviews.
     label_rows = {r["sentiment"]: r["n"] for r in reviews.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")).collect()}
     labels = [lab for lab in label_rows if lab is not None]
@@ -428,10 +425,10 @@ def train_sentiment(
     n_reviews = sum(label_rows.values())
     quotas = split_quotas(counts_by_class, test_pct)
     train_sizes = {c: counts_by_class[c] - quotas[c] for c in counts_by_class}
-    term_counts = tx.review_term_counts(reviews, partitioned=True).persist(StorageLevel.MEMORY_AND_DISK)
-    vocabulary = tx.tfidf_vocabulary(term_counts, n_reviews, max_features).persist(StorageLevel.MEMORY_AND_DISK)
-    weights = tx.tfidf_weights(term_counts, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-    split = train_test_split(reviews, counts_by_class, test_pct, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    term_counts = tx.review_term_counts(reviews)
+    vocabulary = stored(tx.tfidf_vocabulary(term_counts, n_reviews, max_features), "vocabulary")
+    weights = stored(tx.tfidf_weights(tx.review_term_counts(reviews, vocabulary), vocabulary), "weights")
+    split = stored(train_test_split(reviews, counts_by_class, test_pct, seed), "split")
     model = fit_naive_bayes(weights, split, vocabulary, n_reviews, alpha, train_sizes)
-    model.params = model.params.persist(StorageLevel.MEMORY_AND_DISK)
+    model.params = stored(model.params, "class-terms")
     return SentimentRun(reviews, term_counts, vocabulary, weights, sentiment_classes(reviews), split, model)

@@ -1,11 +1,8 @@
 """Review text: preparation, term counts, vocabulary and TF-IDF weights.
 
-The reviews are hash-partitioned by ``review_id`` once, right after the scan.
-Term counting (by review and term), L2 normalisation (by review) and the
-per-review score sums of the classifier all reuse that partitioning, so the
-text is shuffled once and every later per-review step runs without another
-exchange. The vocabulary is capped by ``max_features``, which bounds the
-broadcast side of the TF-IDF join.
+Reviews are tokenised where they are read, so no shuffle carries a text: counting
+shuffles terms, and weighting only the terms of the vocabulary. The vocabulary is
+capped by ``max_features``, which bounds the broadcast side of the TF-IDF join.
 """
 
 from __future__ import annotations
@@ -40,29 +37,15 @@ def require_two_labels(reviews: DataFrame) -> None:
         )
 
 
-def by_review(reviews: DataFrame) -> DataFrame:
-    """Reviews hash-partitioned by ``review_id`` (one shuffle of the text).
-
-    The partition count is given explicitly: two tasks per core of the
-    cluster, at most ``spark.sql.shuffle.partitions``. Tokenising is
-    CPU-bound, and adaptive execution would otherwise merge a shuffle that is
-    small in bytes into a few partitions and tokenise the whole text in a few
-    tasks. Every later per-review step (term counts, L2 norms, class scores,
-    joining predictions back) reuses this partitioning.
-    """
-    spark = reviews.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = max(1, min(configured, spark.sparkContext.defaultParallelism * 2))
-    return reviews.repartition(n, "review_id")
-
-
-def review_term_counts(reviews: DataFrame, partitioned: bool = False) -> DataFrame:
+def review_term_counts(reviews: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Count of every unigram and bigram term in each review (reviews without tokens give no rows).
 
-    Pass ``partitioned=True`` for reviews that already come from ``by_review``.
+    Texts are split where they are read; only terms are shuffled. With a
+    ``vocabulary``, which is small by its cap, only its terms are.
     """
-    base = reviews if partitioned else by_review(reviews.select("review_id", "review_text"))
-    terms = base.select("review_id", F.explode(review_terms(review_tokens(F.col("review_text")))).alias("term"))
+    terms = reviews.select("review_id", F.explode(review_terms(review_tokens(F.col("review_text")))).alias("term"))
+    if vocabulary is not None:
+        terms = terms.join(F.broadcast(vocabulary.select("term")), "term")
     return terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("count"))
 
 

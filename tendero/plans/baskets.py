@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendero.operators import baskets as mb
+from tendero.sources.sinks import stored
 from tendero.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -142,14 +144,15 @@ def market_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     fail) when nothing is frequent or no rule passes.
     """
     result = _mine(spark, data_dir)
-    result.top = result.top.persist()
+    result.top = stored(result.top, "top-rules")
     summary = result.summary().first()
     if not summary["itemsets"]:
         log.warning("no frequent itemsets at this minimum support; lower it to find rules")
     elif not summary["rules"]:
         log.warning("no rule meets the confidence and lift bounds; lower them to see rules")
     log.info("frequent itemsets: %s, rules reported: %s", summary["itemsets"], summary["rules"])
-    return mb.rule_table(result.top)
+    rules = stored(mb.rule_table(result.top), "association-rules")
+    return rules.orderBy(F.desc("lift"), "antecedents", "consequents")
 
 
 MARKET_BASKET_RULES_SQL = f"""

@@ -12,7 +12,6 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +21,8 @@ from tendero.operators import overview as ov
 from tendero.operators import segments as sg
 from tendero.operators import sentiment as st
 from tendero.plans.baskets import RULE_CTES, itemset_ctes
-from tendero.session import work_path
-from tendero.sources.sinks import write_result
+from tendero.session import fresh_work_path
+from tendero.sources.sinks import stored, write_result
 from tendero.sources.tables import read_table, validate_inputs
 
 log = logging.getLogger(__name__)
@@ -39,7 +38,7 @@ def segment_summary(customers: DataFrame) -> DataFrame:
 
 def write_segmentation(order_lines: DataFrame, out_dir: str, **params) -> sg.Segmentation:
     """Segment customers and write ``customer_segments`` and ``segment_summary`` under ``out_dir``."""
-    features = sg.customer_features(order_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    features = stored(sg.customer_features(order_lines), "features")
     seg = sg.segment_customers(features, **params)
     write_result(seg.customers, os.path.join(out_dir, "customer_segments"))
     write_result(segment_summary(seg.customers), os.path.join(out_dir, "segment_summary"))
@@ -49,7 +48,7 @@ def write_segmentation(order_lines: DataFrame, out_dir: str, **params) -> sg.Seg
 def write_sentiment(reviews: DataFrame, out_dir: str, **params) -> st.SentimentRun:
     """Train the classifier, log its evaluation, write ``classified_reviews`` and keep the model."""
     run = st.train_sentiment(reviews, **params)
-    test = run.test_predictions().persist(StorageLevel.MEMORY_AND_DISK)
+    test = stored(run.test_predictions(), "test-predictions")
     acc = st.accuracy(test).first()
     log.info("sentiment accuracy %s on %s test reviews", acc["accuracy"], acc["test_rows"])
     for row in st.confusion_matrix(test, run.model.classes).collect():
@@ -113,7 +112,7 @@ def run_full_analysis(order_lines: DataFrame, reviews: DataFrame, out_dir: str)
 
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on ``data_dir`` into the shared work folder; one row per written table."""
-    out_dir = work_path(spark, "full_analysis_run")
+    out_dir = fresh_work_path(spark, "full-analysis-run")
     run = run_full_analysis(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "reviews"), out_dir)
     return run.exports
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import geography as geo
+from tendero.sources.sinks import stored
 from tendero.sources.tables import read_table
 
 
@@ -22,8 +23,12 @@ ORDER BY round(total_sales, 6) DESC, place LIMIT 15
 
 
 def geography_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scorecard of the 15 top-selling districts: sales, orders, mean line amount, customers."""
-    return geo.place_scorecard(read_table(spark, data_dir, "order_lines"))
+    """Scorecard of the 15 top-selling districts: sales, orders, mean line amount, customers.
+
+    The scorecard is also kept as a table under the shared work folder.
+    """
+    scorecard = geo.place_scorecard(read_table(spark, data_dir, "order_lines"))
+    return stored(scorecard, "place-scorecard").orderBy("rank")
 
 
 GEOGRAPHY_REPORT_SQL = """

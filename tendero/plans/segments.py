@@ -5,15 +5,17 @@ Defaults: all four features, k = 3, ten restarts from seed 42.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import segments as sg
+from tendero.plans.full_run import write_segmentation
+from tendero.session import fresh_work_path
+from tendero.sources.sinks import stored
 from tendero.sources.tables import read_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sg.customer_features(read_table(spark, data_dir, "order_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(sg.customer_features(read_table(spark, data_dir, "order_lines")), "features")
 
 
 def _segments(spark: SparkSession, data_dir: str) -> sg.Segmentation:
@@ -61,8 +63,13 @@ FROM k, s
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buying customer with its four features and K-Means segment."""
-    return _segments(spark, data_dir).customers
+    """Every buying customer with its four features and K-Means segment.
+
+    The segments and their summary are written as tables under the shared work folder.
+    """
+    out_dir = fresh_work_path(spark, "segmentation")
+    write_segmentation(read_table(spark, data_dir, "order_lines"), out_dir)
+    return spark.read.parquet(f"{out_dir}/customer_segments")
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,14 @@ table expressions below build the vocabulary, weights, split and model.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import sentiment as st
 from tendero.operators import text as tx
+from tendero.plans.full_run import write_sentiment
+from tendero.session import fresh_work_path
 from tendero.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
@@ -245,13 +243,12 @@ FROM allrows
 def sentiment_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with all its columns plus ``predicted_sentiment``.
 
-    Also logs the test accuracy, the confusion matrix and the per-class report.
+    Logs the test accuracy, the confusion matrix and the per-class report, and writes
+    the classified reviews and the model under the shared work folder.
     """
-    run = _train(spark, data_dir)
-    test = run.test_predictions()
-    acc = st.accuracy(test).first()
-    log.info("sentiment test accuracy: %s of %s (%s)", acc["correct"], acc["test_rows"], acc["accuracy"])
-    return run.classified()
+    out_dir = fresh_work_path(spark, "sentiment")
+    write_sentiment(_reviews(spark, data_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/classified_reviews")
 
 
 SENTIMENT_CLASSIFICATION_SQL = f"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tendero.operators.overview import merge_single_rows, sales_kpis
 from tendero.sources import workbooks as wb
-from tendero.sources.sinks import write_result
+from tendero.sources.sinks import stored, write_result
+from tendero.session import fresh_work_path
 from tendero.sources.tables import read_table
 
 
@@ -21,8 +22,12 @@ def upload_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbook_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines of every ingestible uploaded workbook, tagged with the file path."""
-    return wb.ingested_lines(wb.parse_workbooks(_files(spark, data_dir)))
+    """Order lines of every ingestible uploaded workbook, tagged with the file path.
+
+    The lines, every file's status and the rejected files with their reason are
+    written as tables under the shared work folder.
+    """
+    return run_workbook_ingestion(_files(spark, data_dir), fresh_work_path(spark, "workbooks")).lines
 
 
 def run_workbook_ingestion(files: DataFrame, out_dir: str) -> wb.IngestResult:
@@ -40,7 +45,7 @@ def run_workbook_ingestion(files: DataFrame, out_dir: str) -> wb.IngestResult:
 
 def workbook_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline sales KPIs over the ingested workbook lines, with files and lines ingested."""
-    lines = wb.ingested_lines(wb.parse_workbooks(_files(spark, data_dir)))
+    lines = stored(wb.ingested_lines(wb.parse_workbooks(_files(spark, data_dir))), "workbook-lines")
     volume = lines.agg(
         F.count_distinct("source_path").alias("files_ingested"), F.count(F.lit(1)).alias("lines")
     )

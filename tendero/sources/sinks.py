@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tendero.session import fresh_work_path
+
 
 def write_result(df: DataFrame, path: str, format: str = "parquet", partitions: int | None = None) -> str:
     """Write ``df`` to ``path`` in ``format`` (parquet, csv, json, orc), replacing what was there.
@@ -27,3 +29,15 @@ def write_result(df: DataFrame, path: str, format: str = "parquet", partitions:
         )
     writer.save(path)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work folder and read it back.
+
+    Later steps reuse the files instead of computing ``df`` again. Unlike a cached
+    frame, which Spark matches by plan and path, they are never taken for the
+    answer of a later run over changed input.
+    """
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,12 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.sources.tables import ORDER_LINE_COLUMNS
 from tendero.sources.xlsx import UnreadableWorkbook, read_first_sheet, serial_to_timestamp, to_float, to_int, to_text
+from tendero.sources.sinks import stored
 
 ID_COLUMNS = ("customer_id", "order_id", "product_id", "quantity")
 MONEY_COLUMNS = ("price", "total_amount")
@@ -74,9 +74,8 @@ def _line_frames(path: str, names: list[str], rows: list[dict[int, object]]) ->
             data[c] = pd.array([to_float(r.get(where[c])) for r in chunk], dtype="Float64")
         for c in TEXT_COLUMNS:
             data[c] = [to_text(r.get(where[c])) for r in chunk]
-        data["order_date"] = pd.to_datetime(
-            pd.Series([serial_to_timestamp(r.get(where["order_date"])) for r in chunk], dtype="object")
-        )
+        dates = [serial_to_timestamp(r.get(where["order_date"])) for r in chunk]
+        data["order_date"] = pd.Series(dates, dtype="datetime64[us]")
         data["data_rows"] = pd.array([None] * len(chunk), dtype="Int64")
         yield pd.DataFrame(data, columns=_FIELDS)
 
@@ -154,5 +153,5 @@ class IngestResult:
 
 def ingest_workbooks(files: DataFrame) -> IngestResult:
     """Parse a workbook listing once and split it into lines, statuses and quarantined files."""
-    parsed = parse_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = stored(parse_workbooks(files), "parsed-workbooks")
     return IngestResult(ingested_lines(parsed), file_status(parsed), quarantine(parsed))

@@ -14,6 +14,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
@@ -71,7 +72,7 @@ def _cell_value(c, strings: list[str]):
         return None
     if kind == "s":
         return strings[int(v.text)]
-    if kind in ("str", "e"):
+    if kind in ("str", "e", "d"):
         return v.text
     if kind == "b":
         return v.text == "1"
@@ -90,7 +91,7 @@ def iter_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
         handle = z.open(sheet)
     except UnreadableWorkbook:
         raise
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, ValueError, EOFError) as exc:
+    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, ValueError, EOFError, NotImplementedError, zlib.error) as exc:
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
     try:
         next_row = 1
@@ -111,7 +112,7 @@ def iter_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                     cells[col] = value
             elem.clear()
             yield row_no, cells
-    except (zipfile.BadZipFile, ET.ParseError, OSError, ValueError, EOFError, IndexError) as exc:
+    except (zipfile.BadZipFile, ET.ParseError, OSError, ValueError, EOFError, IndexError, zlib.error) as exc:
         raise UnreadableWorkbook(f"{type(exc).__name__}: {exc}") from exc
 
 
@@ -135,14 +136,16 @@ def serial_to_timestamp(value) -> datetime | None:
         return None
     if isinstance(value, str):
         try:
-            return datetime.fromisoformat(value.strip())
+            return datetime.fromisoformat(value.strip()).replace(tzinfo=None)
         except ValueError:
             try:
                 value = float(value)
             except ValueError:
                 return None
-    seconds = round(float(value) * 86400)
-    return SERIAL_EPOCH + timedelta(seconds=seconds)
+    try:
+        return SERIAL_EPOCH + timedelta(seconds=round(float(value) * 86400))
+    except (OverflowError, ValueError):  # not a number, or no date of the calendar
+        return None
 
 
 def to_int(value) -> int | None:

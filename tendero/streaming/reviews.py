@@ -4,7 +4,7 @@ Daily KPIs are one streaming aggregation by day of ``created_at`` (no
 watermark: late reviews update their own day). Scoring applies a model that
 was fitted once, before the stream starts, on the reviews table: its
 vocabulary and per-class log probabilities (both bounded by the vocabulary
-size) are persisted once and broadcast into every micro-batch. Each batch's
+size) are stored once and broadcast into every micro-batch. Each batch's
 scores are written to a folder named by the batch id, so a batch re-run
 after a restart replaces its own output and every review appears once.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from tendero.streaming.sources import (
     start_append_query,
     start_upsert_query,
 )
+from tendero.sources.sinks import stored
 
 POSITIVE_LABEL = "Positivo"
 
@@ -63,10 +63,8 @@ class FrozenModel:
 
     def __init__(self, model: st.NaiveBayesModel):
         self.model = model
-        self.vocabulary = model.vocabulary.select("term", "idf").persist(StorageLevel.MEMORY_AND_DISK)
-        self.wide = model.wide().persist(StorageLevel.MEMORY_AND_DISK)
-        self.vocabulary.count()
-        self.wide.count()
+        self.vocabulary = stored(model.vocabulary.select("term", "idf"), "vocabulary")
+        self.wide = stored(model.wide(), "class-weights")
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """``review_id``, ``predicted_sentiment`` and its probability for a batch of reviews."""

@@ -34,12 +34,23 @@ def parquet_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, as the file system that holds it says."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
+def _nothing_written(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``out_dir/batch_id=<id>``, replacing a rerun."""
 
@@ -86,7 +97,9 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str)
     """The current table of an upsert sink: per key, the row written by the latest batch."""
     try:
         stored = spark.read.parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     if not keys:
@@ -100,7 +113,9 @@ def read_appended(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Every row appended by a per-batch sink."""
     try:
         stored = spark.read.parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return stored.select(*cols)
