@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import exact_at_least, itemset_text, min_count_for_share, rule_label
-from tendero.operators.dimensions import MAX_BROADCAST_ROWS, join_dimension
 from tendero.operators.overview import merge_single_rows
 from tendero.sources.sinks import stored
 
@@ -111,8 +110,7 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     An itemset of m items gives 2^m - 2 rules: each mask from 1 to 2^m - 2
     sends the items whose bit is set to the antecedent and the rest to the
     consequent. The supports of both sides are looked up by joining on the
-    sorted item arrays (every subset of a frequent itemset is frequent); the
-    itemset table is broadcast when its row count allows.
+    sorted item arrays (every subset of a frequent itemset is frequent).
     Besides the measure columns the result keeps ``a_items``, ``c_items`` and
     the integer counts ``n_a``, ``n_c``, ``n_ac`` for exact filtering.
     """
@@ -129,21 +127,8 @@ def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
         "n_ac",
     )
     counts = itemsets.select("items", "count")
-    n_sets = counts.limit(MAX_BROADCAST_ROWS + 1).count()
-    with_a = join_dimension(
-        splits,
-        counts.select(F.col("items").alias("a_items"), F.col("count").alias("n_a")),
-        "a_items",
-        "inner",
-        rows=n_sets,
-    )
-    rules = join_dimension(
-        with_a,
-        counts.select(F.col("items").alias("c_items"), F.col("count").alias("n_c")),
-        "c_items",
-        "inner",
-        rows=n_sets,
-    )
+    with_a = splits.join(counts.toDF("a_items", "n_a"), "a_items")
+    rules = with_a.join(counts.toDF("c_items", "n_c"), "c_items")
 
     # Measures are built in stages (supports, then leverage and Zhang's divisor,
     # then the rest) so that each projection stays small enough for whole-stage
@@ -277,11 +262,7 @@ def basket_recommendations(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     basket_items = baskets.where(F.size("items") > 0).select(
         "order_id", "items", F.explode("items").alias("_key")
     )
-    # Items are skewed (a best seller sits in many baskets), so the rules go to
-    # every task when their count allows it instead of shuffling baskets by item.
-    applying = join_dimension(basket_items, keyed_rules, "_key", "inner").where(
-        F.size(F.array_except("a_items", "items")) == 0
-    )
+    applying = basket_items.join(keyed_rules, "_key").where(F.size(F.array_except("a_items", "items")) == 0)
     return (
         applying.select(
             "order_id", F.explode(F.array_except("c_items", "items")).alias("product_name"), "lift", "confidence"

@@ -1,11 +1,7 @@
-"""Joining order lines to the fixed lookup tables (districts, products).
+"""Order lines joined to the fixed lookup tables (districts, products).
 
-Lookup tables are small, but their size is checked before they are
-broadcast: ``join_dimension`` counts the rows and broadcasts only up to
-``max_rows``; beyond that the join is left to the planner (shuffle join, with
-adaptive skew handling for hot keys). Broadcasting matters here because the
-join keys of the fact side are skewed: one district can hold a third of all
-lines, and a shuffle join would send all of them to one task.
+Spark broadcasts a lookup table while its bytes stay under the session's threshold;
+beyond that, adaptive execution splits the hot keys of a shuffle join.
 """
 
 from __future__ import annotations
@@ -15,24 +11,6 @@ from pyspark.sql import functions as F
 
 from tendero.functions import sum_or_zero
 
-MAX_BROADCAST_ROWS = 200_000
-
-
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-    rows: int | None = None,
-) -> DataFrame:
-    """Join ``facts`` to a lookup table, broadcasting it only when it has at most ``max_rows`` rows.
-
-    ``rows`` may pass an already known row count of ``dim``.
-    """
-    small = (dim.limit(max_rows + 1).count() if rows is None else rows) <= max_rows
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
-
 
 def sales_by_zone(order_lines: DataFrame, districts: DataFrame) -> DataFrame:
     """Sales, orders and customers per zone of the districts table, and sales per 1,000 inhabitants.
@@ -43,7 +21,7 @@ def sales_by_zone(order_lines: DataFrame, districts: DataFrame) -> DataFrame:
     sales.
     """
     zones = districts.select("place", "zone")
-    lines = join_dimension(order_lines.select("place", "order_id", "customer_id", "total_amount"), zones, "place")
+    lines = order_lines.select("place", "order_id", "customer_id", "total_amount").join(zones, "place", "left")
     per_zone = lines.groupBy("zone").agg(
         sum_or_zero("total_amount").alias("total_sales"),
         F.count_distinct("order_id").alias("total_orders"),

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import round_half_even
-from tendero.operators.dimensions import join_dimension
 from tendero.operators import text as tx
 from tendero.sources.sinks import stored
 
@@ -25,8 +24,8 @@ TEST_PCT = 20
 SEED = 42
 ALPHA = 1.0
 TOP_TERMS = 15
-# Rows of a class are ranked inside buckets of this many leading hex digits of their hash.
-SPLIT_BUCKET_DIGITS = 3
+# Rows of a class are ranked inside buckets of their hash's leading hex digits, at most about so many in each.
+SPLIT_BUCKET_ROWS = 10_000
 
 
 def sentiment_classes(reviews: DataFrame) -> DataFrame:
@@ -79,14 +78,14 @@ def train_test_split(reviews: DataFrame, counts: dict[str, int], test_pct: float
         "sentiment",
         F.md5(F.concat(F.lit(f"{seed}:"), F.col("review_id").cast("string"))).alias("_h"),
     )
-    labelled = labelled.withColumn("_bucket", F.substring("_h", 1, SPLIT_BUCKET_DIGITS))
+    digits = len(f"{max(counts.values(), default=0) // SPLIT_BUCKET_ROWS:x}")
+    labelled = labelled.withColumn("_bucket", F.substring("_h", 1, digits))
     quota_of = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(quotas[c]))])
 
     buckets = labelled.groupBy("sentiment", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = F.sum("_n").over(
         Window.partitionBy("sentiment").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # At most 16^SPLIT_BUCKET_DIGITS rows per class: broadcast after a row-count check.
     state = buckets.select(
         "sentiment",
         "_bucket",
@@ -102,7 +101,7 @@ def train_test_split(reviews: DataFrame, counts: dict[str, int], test_pct: float
         .alias("_state"),
         (F.col("_quota") - F.col("_before")).alias("_need"),
     )
-    tagged = join_dimension(labelled, state, ["sentiment", "_bucket"], "inner")
+    tagged = labelled.join(state, ["sentiment", "_bucket"])
     settled = tagged.where(F.col("_state") != "edge").select(
         "review_id", "sentiment", (F.col("_state") == "test").alias("is_test")
     )
