@@ -28,11 +28,13 @@ def document_tokens(
     that keeps counts between runs; without one the run starts an empty cache.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    # Measured before the lookup, so that the lookup shuffles digests and not texts.
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", n_bytes.alias("n_bytes"))
     counted = count_tokens(docs, model_file, cache or fresh_work_path(spark, "token-cache"))
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_bytes",
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
@@ -54,7 +56,8 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str) -> DataFrame:
 
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     known = _stored(spark, cache, version).select("digest")
-    misses = texts.join(known, "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
+    # Copies are merged before the shuffle, so a text of very many rows stays small.
+    misses = texts.groupBy("digest").agg(F.first("text").alias("text")).join(known, "digest", "left_anti")
     encoder = spark.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
