@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -66,6 +67,27 @@ def test_repeated_lines(spark, no_docs):
     assert find_repeated_lines(no_docs).count() == 0
 
 
+def test_variants_of_one_line_match_brute_force(spark):
+    # Made-up variants of one footer: many share buckets with lines that are not similar enough.
+    rng = random.Random(5)
+    footer = [f"{rng.getrandbits(40):x}" for _ in range(24)]
+    lines = []
+    for n in range(160):
+        words = list(footer)
+        for at in rng.sample(range(24), 2 + n % 3):
+            words[at] = f"{rng.getrandbits(40):x}"
+        lines += [" ".join(words)]
+        # A closer copy of the variant, which only the variant itself is similar to.
+        words[rng.randrange(24)] = "changed"
+        lines += [" ".join(words)]
+    sets = [{line[at : at + 8] for at in range(len(line) - 7)} for line in lines]
+    linked = [(a, b) for a, b in combinations(range(320), 2) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    expected = groups(range(320), linked)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in find_repeated_lines(docs).collect() if r.n_removed}
+    assert removed == {n for n in range(320) if expected[n] != n}
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 16))
