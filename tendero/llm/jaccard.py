@@ -53,11 +53,16 @@ def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each_family(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: the smallest ``doc_id`` of each family stays.
 
-    Repeated rows of one ``doc_id`` count as one document. Rows without an id
+    Different texts under one ``doc_id`` are different documents; only rows with
+    the same id and text count as one, known by a 64-bit hash. Rows without an id
     cannot be told apart and all stay.
     """
-    families = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(families, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = docs.where("doc_id is not null").withColumn("key_", F.xxhash64("doc_id", "text"))
+    families = near_duplicates(keyed.select(F.col("key_").alias("doc_id"), "text"))
+    families = families.select(F.col("doc_id").alias("key_"), "component_id").distinct()
+    placed = keyed.select("doc_id", "key_").join(families, "key_")
+    firsts = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "key_")).alias("first")).select("first.key_")
+    kept = keyed.join(firsts, "key_").dropDuplicates(["key_"]).select(docs.columns)
     return kept.unionByName(docs.where("doc_id is null"))
 
 

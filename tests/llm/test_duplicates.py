@@ -56,6 +56,14 @@ def test_one_of_each_family_stays(odd_docs, no_docs):
     assert keep_one_of_each_family(no_docs).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark, rows):
+    texts = {r[0]: r[1] for r in rows}
+    # Document 5 has a copy of document 3, a text of its own, and that text again.
+    pairs = [(3, texts[3]), (5, texts[3]), (5, texts[4]), (5, texts[4]), (6, texts[6]), (6, texts[7])]
+    kept = keep_one_of_each_family(spark.createDataFrame(pairs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(3, texts[3]), (5, texts[4]), (6, texts[6]), (6, texts[7])])
+
+
 def test_repeated_lines(spark, no_docs):
     long = "the same long line of a footer that stands under many pages of this site"
     texts = [(1, f"first\n{long}\n\nlast"), (2, f"{long.upper()}\nsecond"), (3, f"{long}!\n{long}"), (4, None), (5, "")]
