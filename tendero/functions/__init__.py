@@ -12,13 +12,14 @@ from tendero.functions.scalars import (
     segment_label,
     sum_or_zero,
 )
-from tendero.functions.text import review_terms, review_tokens
+from tendero.functions.text import match_key, review_terms, review_tokens
 
 __all__ = [
     "PERSONA_NAMES",
     "PERSONA_STRATEGIES",
     "exact_at_least",
     "itemset_text",
+    "match_key",
     "min_count_for_share",
     "persona_strategy",
     "review_terms",

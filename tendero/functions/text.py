@@ -33,3 +33,8 @@ def review_terms(tokens: Column) -> Column:
         lambda a, b: F.concat(a, F.lit(" "), b),
     )
     return F.when(n >= 2, F.concat(tokens, bigrams)).otherwise(tokens)
+
+
+def match_key(text: Column) -> Column:
+    """A text as it is compared with reference spellings: lower case, no white space at either end."""
+    return F.regexp_replace(F.lower(text), r"(?U)^\s+|\s+$", "")

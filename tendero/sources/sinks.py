@@ -7,7 +7,8 @@ restarted after a failure rewrites each table completely and never appends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from tendero.session import fresh_work_path
 
@@ -41,3 +42,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job wrote under the shared work folder and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a table could not be read because no run has written it yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

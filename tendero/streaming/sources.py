@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tendero.sources.sinks import nothing_written
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -47,10 +49,6 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
-def _nothing_written(error: AnalysisException) -> bool:
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``out_dir/batch_id=<id>``, replacing a rerun."""
 
@@ -98,7 +96,7 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str)
     try:
         stored = spark.read.parquet(out_dir)
     except AnalysisException as error:
-        if not _nothing_written(error):
+        if not nothing_written(error):
             raise
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -114,7 +112,7 @@ def read_appended(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     try:
         stored = spark.read.parquet(out_dir)
     except AnalysisException as error:
-        if not _nothing_written(error):
+        if not nothing_written(error):
             raise
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]

@@ -13,8 +13,10 @@ from tendero.plans import inputs as ip
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
 from tendero.plans import segments as sg
+from tendero.plans import recommendations as rc
 from tendero.plans import sentiment as sn
 from tendero.streaming import reviews as sr
+from tendero.streaming import review_orders as ro
 from tendero.streaming import sales as ss
 
 CASES = [
@@ -69,6 +71,24 @@ CASES = [
     ("standardized_features", sg.standardized_features, sg.STANDARDIZED_FEATURES_SQL, ["customer_id"]),
     ("customer_review_profile", sg.customer_review_profile, sg.CUSTOMER_REVIEW_PROFILE_SQL, ["customer_id"]),
     ("customer_accounts_latest", ac.customer_accounts_latest, ac.CUSTOMER_ACCOUNTS_LATEST_SQL, ["customer_id"]),
+    (
+        "orders_with_account_at_purchase",
+        ac.orders_with_account_at_purchase,
+        ac.ORDERS_WITH_ACCOUNT_AT_PURCHASE_SQL,
+        ["order_id", "customer_id"],
+    ),
+    (
+        "customer_product_recommendations",
+        rc.customer_product_recommendations,
+        rc.CUSTOMER_PRODUCT_RECOMMENDATIONS_SQL,
+        ["customer_id", "rank"],
+    ),
+    (
+        "streaming_reviews_with_orders",
+        ro.streaming_reviews_with_orders,
+        ro.STREAMING_REVIEWS_WITH_ORDERS_SQL,
+        ["review_id"],
+    ),
     ("load_validated_inputs", ip.load_validated_inputs, ip.LOAD_VALIDATED_INPUTS_SQL, ["table_name"]),
     ("streaming_sales_kpis", ss.streaming_sales_kpis, ss.STREAMING_SALES_KPIS_SQL, None),
     ("streaming_place_sales", ss.streaming_place_sales, ss.STREAMING_PLACE_SALES_SQL, ["place"]),

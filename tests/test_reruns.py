@@ -21,12 +21,12 @@ from tendero.streaming.sources import parquet_stream
 
 def test_second_run_sees_replaced_files(spark, sf001, sf0001, tmp_path):
     for name in ("order_lines", "reviews"):
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     jobs = (baskets.basket_size_distribution, segments.segment_profiles, sentiment.sentiment_accuracy)
     for job in jobs:
         job(spark, str(tmp_path)).collect()
     for name in ("order_lines", "reviews"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     spark.catalog.refreshByPath(str(tmp_path))
     orders = spark.read.parquet(f"{sf001}/order_lines.parquet").where("order_id is not null")
     counted = baskets.basket_size_distribution(spark, str(tmp_path))

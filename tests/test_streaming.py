@@ -13,6 +13,7 @@ from tendero.operators import overview as ov
 from tendero.operators import sentiment as st
 from tendero.plans import geography
 from tendero.sources.tables import ORDER_LINES_SCHEMA, REVIEWS_SCHEMA, read_table
+from tendero.streaming import review_orders as ro
 from tendero.streaming import reviews as sr
 from tendero.streaming import sales as ss
 from tendero.streaming.sources import parquet_stream, run_to_end
@@ -88,3 +89,35 @@ def test_review_scoring_scores_each_review_once(spark, sf001):
     expected = {r["review_id"]: r["predicted_sentiment"] for r in run.predictions().collect()}
     assert {k: v["predicted_sentiment"] for k, v in got.items()} == expected
     assert all(0.0 < v["probability"] <= 1.0 for v in got.values())
+
+
+def test_reviews_follow_their_orders_in_any_order_of_arrival(spark, sf001, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("reviews", "order_lines")}
+    files = {name: _split(os.path.join(sf001, f"{name}.parquet"), 3) for name in folders}
+    work = str(tmp_path / "work")
+    expected = {r.review_id: r for r in ro.streaming_reviews_with_orders(spark, sf001).collect()}
+
+    def arrive_and_run(name: str, slices) -> dict:
+        _arrive(slices, folders[name])
+        streams = [
+            parquet_stream(spark, folders[n], schema, 1)
+            for n, schema in (("reviews", REVIEWS_SCHEMA), ("order_lines", ORDER_LINES_SCHEMA))
+        ]
+        run_to_end(ro.start_reviews_with_orders(*streams, work))
+        rows = ro.read_reviews_with_orders(spark, work).collect()
+        assert len({r.review_id for r in rows}) == len(rows)
+        return {r.review_id: r for r in rows}
+
+    for folder in folders.values():
+        os.makedirs(folder)
+    first = arrive_and_run("reviews", files["reviews"][:2])
+    assert len(first) == sum(table.num_rows for _, table in files["reviews"][:2])
+    assert all(r.lines == 0 and r.order_total is None for r in first.values())
+    shown = arrive_and_run("order_lines", files["order_lines"][:2])
+    assert 0 < sum(r.lines for r in shown.values()) < sum(expected[k].lines for k in shown)
+    arrive_and_run("order_lines", files["order_lines"][2:])
+    last = arrive_and_run("reviews", files["reviews"][2:])
+    assert {k: (r.order_id, r.rating, r.lines) for k, r in last.items()} == {
+        k: (r.order_id, r.rating, r.lines) for k, r in expected.items()
+    }
+    assert all(r.order_total == pytest.approx(expected[k].order_total) for k, r in last.items())
