@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.llm.phrase_index import PhraseIndex
-from tendero.llm.tables import read_corpus
+from tendero.llm.tables import free_name, read_corpus
 
 WINDOW = 10
 # Benchmark text that one search holds in memory; a larger benchmark takes more passes.
 PASS_BYTES = 16_000_000
-# Text that one index covers.
-SHARD_BYTES = 16_000_000
+# Text that one index covers; its index takes about 25 times as much memory while it is built.
+SHARD_BYTES = 4_000_000
 
 # Words are runs of letters, digits and non-ASCII bytes.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -59,7 +59,7 @@ def remove_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     Clean documents come back unchanged. ``n_chars``, if there is one, follows
     the new text.
     """
-    spans, found_items, n_words = (_free_name(docs, x) for x in ("spans", "items", "n_words"))
+    spans, found_items, n_words = (free_name(docs, x) for x in ("spans", "items", "n_words"))
     found = find_passages(docs, items, spans, found_items, n_words)
     hit = F.size(spans) > 0
     text = F.when(hit, _without("text", spans)).otherwise(F.col("text"))
@@ -98,12 +98,6 @@ def find_passages(docs: DataFrame, items: DataFrame, spans: str, found_items: st
     return reduce(one_pass, range(passes), empty)
 
 
-def _free_name(df: DataFrame, name: str) -> str:
-    while name.lower() in map(str.lower, df.columns):
-        name += "_"
-    return name
-
-
 class _Phrases:
     """Numbered benchmark words and the windows to search, by their length."""
 

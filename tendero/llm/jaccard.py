@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tendero.llm.components import connected_components
 from tendero.llm.filters import join_few
 from tendero.llm.shingles import shingle_set
-from tendero.llm.tables import read_corpus, saved
+from tendero.llm.tables import free_name, read_corpus, saved
 
 SIMILAR_PCT = 80
 # Members of one column of the matrix, and documents compared with it in one task.
@@ -57,12 +57,13 @@ def keep_one_of_each_family(docs: DataFrame) -> DataFrame:
     the same id and text count as one, known by a 64-bit hash. Rows without an id
     cannot be told apart and all stay.
     """
-    keyed = docs.where("doc_id is not null").withColumn("key_", F.xxhash64("doc_id", "text"))
-    families = near_duplicates(keyed.select(F.col("key_").alias("doc_id"), "text"))
-    families = families.select(F.col("doc_id").alias("key_"), "component_id").distinct()
-    placed = keyed.select("doc_id", "key_").join(families, "key_")
-    firsts = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "key_")).alias("first")).select("first.key_")
-    kept = keyed.join(firsts, "key_").dropDuplicates(["key_"]).select(docs.columns)
+    key = free_name(docs, "key")
+    keyed = docs.where("doc_id is not null").withColumn(key, F.xxhash64("doc_id", "text"))
+    families = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    families = families.select(F.col("doc_id").alias(key), "component_id").distinct()
+    placed = keyed.select("doc_id", key).join(families, key)
+    firsts = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(f"first.{key}")
+    kept = keyed.join(firsts, key).dropDuplicates([key]).select(docs.columns)
     return kept.unionByName(docs.where("doc_id is null"))
 
 
@@ -75,7 +76,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component. Other columns are ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    order = np.array(_frequent_shingles(texts), np.uint64)
+    order = _frequent_shingles(texts)
     profiles = saved(
         texts.mapInPandas(
             lambda batches: _profiles(batches, order),
@@ -114,7 +115,7 @@ def _needed(n: int) -> int:
     return -(-SIMILAR_PCT * n // 100)
 
 
-def _frequent_shingles(texts: DataFrame) -> list[int]:
+def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles of many documents, rarest first.
 
     Each task counts its documents in slices and reports what repeats there.
@@ -140,9 +141,15 @@ def _frequent_shingles(texts: DataFrame) -> list[int]:
         if size:
             yield flush()
 
-    counts = texts.select("text").mapInPandas(repeated, "shingle long, n long")
-    top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT)
-    return [row.shingle % (1 << 64) for row in reversed(top.collect())]
+    reported = texts.select("text").mapInPandas(repeated, "shingle long, n long")
+    counts = saved(reported.groupBy("shingle").agg(F.sum("n").alias("n")), "repeated-shingles")
+    # The least count that no more shingles reach than are to be remembered.
+    sizes = counts.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).toPandas()
+    fitting = sizes["n"][sizes["shingles"].cumsum() <= FREQUENT]
+    if fitting.empty:
+        return np.empty(0, np.uint64)
+    top = counts.where(F.col("n") >= int(fitting.min())).toPandas().sort_values(["n", "shingle"])
+    return top["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
 def _profiles(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -266,10 +273,11 @@ def _compare(texts: DataFrame, bits: DataFrame, asking: DataFrame, groups: DataF
 
     salts = near.groupBy("grp").agg(F.ceil(F.count("*") / ASKING_ROWS).cast("int").alias("salts"))
     opened = groups.join(salts, "grp").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    opened = saved(opened, "opened-groups")
     asked = near.join(salts, "grp").withColumn("salt", F.expr("cast(pmod(xxhash64(id), salts) as int)"))
     ids = saved(near.select("id").unionAll(opened.select("id")).distinct(), "ids-to-open")
     sets = saved(join_few(texts, ids, "id").mapInPandas(_sets, "id long, shingles binary"), "sets")
-    batches = F.expr(f"pmod(xxhash64(grp, salt), {near.count() // BATCH_ROWS + 1})")
+    batches = F.expr(f"pmod(xxhash64(grp, salt), {(near.count() + opened.count()) // BATCH_ROWS + 1})")
     columns = ["grp", "salt", "id", "family", "shingles"]
     members = opened.join(sets, "id").select(columns).toDF(*columns)
     return saved(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.tables import read_corpus, saved
+from tendero.llm.tables import free_name, read_corpus, saved
 
 # Weights of the sources in order of their names, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -41,16 +41,17 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     key = ["doc_id", F.xxhash64("text").alias("text_key")]
     chosen = take(saved(sized.select(*key, "source", "size", "odds"), "sizes"))
     copies = chosen.groupBy("doc_id", "text_key", "source").agg(F.max("copies").alias("copies"))
-    wide, few = docs.withColumn("text_key_", F.xxhash64("text")).alias("d"), copies.alias("c")
+    text_key, copy = free_name(docs, "text_key"), free_name(docs, "copy")
+    wide, few = docs.withColumn(text_key, F.xxhash64("text")).alias("d"), copies.alias("c")
     same = (
         F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
-        & (F.col("d.text_key_") == F.col("c.text_key"))
+        & (F.col(f"d.{text_key}") == F.col("c.text_key"))
         & F.col("d.source").eqNullSafe(F.col("c.source"))
     )
     return (
         wide.join(few, same)
         .where("c.copies > 0")
-        .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("c.copies").cast("int"))))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("c.copies").cast("int"))))
         .select(*[F.col(f"d.`{name}`") for name in docs.columns])
     )
 

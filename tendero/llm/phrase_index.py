@@ -24,7 +24,7 @@ class PhraseIndex:
         self.levels = []
         for bit in range(int(words.max()).bit_length() - 1, -1, -1):
             ones = (last >> bit) & 1
-            self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]), len(ones) - int(ones.sum())))
+            self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]).astype(np.int32), len(ones) - int(ones.sum())))
             last = np.concatenate([last[ones == 0], last[ones == 1]])
         # A walk stops at a text's first word at the latest, so it never meets a separator.
         sampled = (suffixes % SAMPLE == 0) | (words[suffixes - 1] == 0)

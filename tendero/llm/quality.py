@@ -55,11 +55,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, all columns, without those predicted to be of low quality.
 
-    Repeated rows of one ``doc_id`` with different texts are judged together:
-    one bad text rejects them all. Rows without an id stay.
+    Different texts under one ``doc_id`` are judged apart. Rows without an id stay.
     """
-    bad = quality_scores(docs, labels, ~held_out("doc_id")).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    scored = quality_scores(docs, labels, ~held_out("doc_id"))
+    bad = scored.where("predicted = 0").select("doc_id", "text_key").distinct()
+    same = (F.col("d.doc_id") == F.col("b.doc_id")) & (F.xxhash64("d.text") == F.col("b.text_key"))
+    return docs.alias("d").join(bad.alias("b"), same, "left_anti")
 
 
 def held_out(column: str) -> F.Column:
@@ -68,7 +69,7 @@ def held_out(column: str) -> F.Column:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: F.Column) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every row of ``docs``.
+    """``(doc_id, text_key, score, predicted)`` for every row of ``docs``; ``text_key`` is a hash of its text.
 
     ``score`` is the probability of label 1, from 0 to 1; ``predicted`` is 1 from
     a score of 0.7. Only the text is an input of the score. ``labels`` has
@@ -78,8 +79,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: F.Column) ->
     the labels, every score is the share of label 1 (0.5 without labels).
     """
     stats = saved(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-            _describe, f"doc_id long, {_FIELDS}"
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+            _describe, f"doc_id long, text_key long, {_FIELDS}"
         ),
         "text-statistics",
     )
@@ -90,15 +91,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: F.Column) ->
         for batch in batches:
             scores = model.probability(batch[list(STATISTICS)].to_numpy())
             good = (scores >= GOOD).astype(np.int32)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores, "predicted": good})
+            keys = {"doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"]}
+            yield pd.DataFrame(keys | {"score": scores, "predicted": good})
 
-    return stats.mapInPandas(score, "doc_id long, score double, predicted int")
+    return stats.mapInPandas(score, "doc_id long, text_key long, score double, predicted int")
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = pd.DataFrame([text_statistics(t) for t in batch["text"]], columns=list(STATISTICS), dtype="float64")
         out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
+        out.insert(1, "text_key", batch["text_key"].array)
         yield out
 
 

@@ -13,6 +13,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first form of it with underscores behind that no column of ``df`` has."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
 

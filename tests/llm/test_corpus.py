@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from tendero.llm.jaccard import keep_one_of_each_family
 from tendero.llm.mixing import mix_documents, source_targets
 from tendero.llm.packing import best_fit
+from tendero.llm.quality import keep_good_documents
 from tendero.llm.sharding import shard_documents
 
 
@@ -53,3 +55,20 @@ def test_mix_keeps_rows_whole(spark, docs, rows, odd_docs, no_docs):
     assert 1 < ratio <= 2
     assert mix_documents(odd_docs, labels).columns == odd_docs.columns
     assert mix_documents(no_docs, labels).count() == 0
+
+
+def test_stages_tell_texts_under_one_id_apart(spark, rows):
+    """Two documents of one id, one of them junk made up for the test, and columns named like the stages' own."""
+    names = "doc_id long, text string, lang string, source string, n_chars long"
+    junk = "$$ ## 12 !! @@ == " * 40
+    good = [(n, rows[n][1].replace(" ka", ". Ka"), None, "s", None) for n in range(30)]
+    bad = [(n + 40, junk + str(n), None, "s", None) for n in range(30)]
+    pair = [(500, good[7][1] + " more", None, "s", None), (500, junk + "x", None, "s", None)]
+    docs = spark.createDataFrame([(*r, "1", 2, 3) for r in good + bad + pair], names + ", key string, text_key int, copy int")
+    labels = spark.createDataFrame([(r[0], int(r[0] < 40)) for r in good + bad], "doc_id long, quality int")
+    kept = keep_good_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted((r[0], r[1]) for r in good + pair[:1])
+    for frame in (keep_one_of_each_family(docs), mix_documents(docs, labels)):
+        assert frame.columns == docs.columns
+        assert {(r.key, r.text_key, r.copy) for r in frame.collect()} == {("1", 2, 3)}
