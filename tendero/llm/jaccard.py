@@ -28,10 +28,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.components import connected_components
 from tendero.llm.filters import join_few
 from tendero.llm.shingles import shingle_set
-from tendero.llm.tables import free_name, read_corpus, saved
+from tendero.llm.tables import discard, free_name, read_corpus, saved
+from tendero.operators.components import connected_components
 
 SIMILAR_PCT = 80
 # Members of one column of the matrix, and documents compared with it in one task.
@@ -280,7 +280,7 @@ def _compare(texts: DataFrame, bits: DataFrame, asking: DataFrame, groups: DataF
     batches = F.expr(f"pmod(xxhash64(grp, salt), {(near.count() + opened.count()) // BATCH_ROWS + 1})")
     columns = ["grp", "salt", "id", "family", "shingles"]
     members = opened.join(sets, "id").select(columns).toDF(*columns)
-    return saved(
+    found = saved(
         asked.join(sets, "id")
         .select(columns)
         .groupBy(batches)
@@ -288,6 +288,8 @@ def _compare(texts: DataFrame, bits: DataFrame, asking: DataFrame, groups: DataF
         .applyInPandas(_links, "id long, other long"),
         "found",
     )
+    discard(sets, ids, opened, near, groups)
+    return found
 
 
 def _unions(rows: pd.DataFrame) -> pd.DataFrame:

@@ -24,8 +24,8 @@ def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(doc_id, size, source_size, target, taken)`` in words: the document's, its
     source's, its source's share of the mix, and the words taken with repeats.
     """
-    docs = read_corpus(spark, data_dir)
-    sized = with_sizes(docs, read_corpus(spark, data_dir, "labels")).drop("text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "source", "text")
+    sized = with_sizes(docs, read_corpus(spark, data_dir, "labels"))
     taken = take(saved(sized, "sizes"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -35,11 +35,9 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A document taken twice gives two rows. The columns are those of ``docs``.
     """
-    held = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text")
-    sized = with_sizes(held, labels)
     # Copies are chosen on narrow rows; a row is known by its id and its text.
-    key = ["doc_id", F.xxhash64("text").alias("text_key")]
-    chosen = take(saved(sized.select(*key, "source", "size", "odds"), "sizes"))
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "source", "text")
+    chosen = take(saved(with_sizes(held, labels), "sizes"))
     copies = chosen.groupBy("doc_id", "text_key", "source").agg(F.max("copies").alias("copies"))
     text_key, copy = free_name(docs, "text_key"), free_name(docs, "copy")
     wide, few = docs.withColumn(text_key, F.xxhash64("text")).alias("d"), copies.alias("c")
@@ -57,23 +55,14 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def with_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each document's ``size`` in words and its ``odds`` of being taken.
+    """Replace each document's text by its ``size`` in words and its ``odds`` of being taken.
 
     Words are runs of anything but blanks, tabs and line ends; a null text has none.
     """
-
-    @F.pandas_udf("long")
-    def count_words(texts):
-        return texts.map(lambda t: len(t.encode("utf-8", "surrogatepass").split()) if t else 0)
-
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     good = F.when(F.col("quality") == 1, GOOD_ODDS).when(F.col("quality") == 0, BAD_ODDS).otherwise(1.0)
     odds = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).select("doc_id", good.alias("odds"))
-    counted = docs.withColumn("size", count_words("text"))
-    if "row" not in docs.columns:
-        counted = counted.select("doc_id", "source", "size")
-    else:
-        counted = counted.select("doc_id", "source", "text", "size")
-    return counted.join(odds, "doc_id", "left").fillna(1.0, ["odds"])
+    return docs.withColumn("size", words).drop("text").join(odds, "doc_id", "left").fillna(1.0, ["odds"])
 
 
 def take(docs: DataFrame) -> DataFrame:
