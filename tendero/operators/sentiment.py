@@ -281,11 +281,6 @@ def predict_with_probability(model: NaiveBayesModel, scores: DataFrame) -> DataF
     )
 
 
-def classify_reviews(model: NaiveBayesModel, reviews: DataFrame, weights: DataFrame) -> DataFrame:
-    """Every review with all its columns plus ``predicted_sentiment`` (training and test rows alike)."""
-    return reviews.join(predict(model, class_scores(model, weights, reviews)), "review_id", "left")
-
-
 def accuracy(test_predictions: DataFrame) -> DataFrame:
     """Test rows, correct predictions and their share."""
     correct = F.sum(F.when(F.col("sentiment") == F.col("predicted_sentiment"), 1).otherwise(0))
@@ -374,7 +369,6 @@ class SentimentRun:
     """Everything one training run produces, computed lazily from the reviews."""
 
     reviews: DataFrame
-    term_counts: DataFrame
     vocabulary: DataFrame
     weights: DataFrame
     classes: DataFrame
@@ -387,13 +381,10 @@ class SentimentRun:
     def predictions(self) -> DataFrame:
         return predict(self.model, self.scores())
 
-    def classified(self) -> DataFrame:
-        """Every review with its predicted sentiment."""
-        return classify_reviews(self.model, self.reviews, self.weights)
-
-    def test_predictions(self) -> DataFrame:
+    def test_predictions(self, predictions: DataFrame | None = None) -> DataFrame:
+        """Actual and predicted label of the test reviews, from ``predictions`` where those exist already."""
         test = self.split.where("is_test").select("review_id", "sentiment")
-        return test.join(self.predictions(), "review_id")
+        return test.join(self.predictions() if predictions is None else predictions, "review_id")
 
 
 def train_sentiment(
@@ -424,10 +415,10 @@ def train_sentiment(
     n_reviews = sum(label_rows.values())
     quotas = split_quotas(counts_by_class, test_pct)
     train_sizes = {c: counts_by_class[c] - quotas[c] for c in counts_by_class}
-    term_counts = tx.review_term_counts(reviews)
-    vocabulary = stored(tx.tfidf_vocabulary(term_counts, n_reviews, max_features), "vocabulary")
-    weights = stored(tx.tfidf_weights(tx.review_term_counts(reviews, vocabulary), vocabulary), "weights")
+    tokens = stored(tx.tokenised(reviews), "tokens")
+    vocabulary = stored(tx.token_vocabulary(tokens, n_reviews, max_features), "vocabulary")
+    weights = stored(tx.tfidf_weights(tx.term_counts(tokens, vocabulary), vocabulary), "weights")
     split = stored(train_test_split(reviews, counts_by_class, test_pct, seed), "split")
     model = fit_naive_bayes(weights, split, vocabulary, n_reviews, alpha, train_sizes)
     model.params = stored(model.params, "class-terms")
-    return SentimentRun(reviews, term_counts, vocabulary, weights, sentiment_classes(reviews), split, model)
+    return SentimentRun(reviews, vocabulary, weights, sentiment_classes(reviews), split, model)

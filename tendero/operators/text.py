@@ -37,13 +37,27 @@ def require_two_labels(reviews: DataFrame) -> None:
         )
 
 
+def tokenised(reviews: DataFrame) -> DataFrame:
+    """``(review_id, tokens)``; a table stored in few pieces is first spread over all cores."""
+    cores = reviews.sparkSession.sparkContext.defaultParallelism
+    texts = reviews.select("review_id", "review_text")
+    if texts.rdd.getNumPartitions() < cores:
+        texts = texts.repartition(cores)
+    return texts.select("review_id", review_tokens(F.col("review_text")).alias("tokens"))
+
+
 def review_term_counts(reviews: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
-    """Count of every unigram and bigram term in each review (reviews without tokens give no rows).
+    """Count of every unigram and bigram term in each review (reviews without tokens give no rows)."""
+    return term_counts(reviews.select("review_id", review_tokens(F.col("review_text")).alias("tokens")), vocabulary)
+
 
-    Texts are split where they are read; only terms are shuffled. With a
-    ``vocabulary``, which is small by its cap, only its terms are.
+def term_counts(tokens: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """``(review_id, term, count)`` from the tokens of each review.
+
+    Only terms are shuffled, never texts. With a ``vocabulary``, which is small by
+    its cap, only its terms are.
     """
-    terms = reviews.select("review_id", F.explode(review_terms(review_tokens(F.col("review_text")))).alias("term"))
+    terms = tokens.select("review_id", F.explode(review_terms(F.col("tokens"))).alias("term"))
     if vocabulary is not None:
         terms = terms.join(F.broadcast(vocabulary.select("term")), "term")
     return terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("count"))
@@ -58,6 +72,29 @@ def tfidf_vocabulary(term_counts: DataFrame, n_reviews: int, max_features: int =
     stats = term_counts.groupBy("term").agg(
         F.sum("count").cast("bigint").alias("total_count"), F.count(F.lit(1)).alias("doc_freq")
     )
+    return most_frequent(stats, n_reviews, max_features)
+
+
+def token_vocabulary(tokens: DataFrame, n_reviews: int, max_features: int = MAX_FEATURES) -> DataFrame:
+    """The same vocabulary straight from the tokens of each review.
+
+    In a review's sorted terms, the first of equal ones marks the review for the
+    document frequency. Terms are thus counted before they are shuffled, not once
+    for every review.
+    """
+    ordered = F.sort_array(review_terms(F.col("tokens")))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("terms"))
+    marked = F.arrays_zip("terms", F.slice(before, 1, F.size("terms")).alias("before"))
+    terms = tokens.select(ordered.alias("terms")).select(F.explode(marked).alias("t"))
+    first = ~F.col("t.terms").eqNullSafe(F.col("t.before"))
+    stats = terms.groupBy(F.col("t.terms").alias("term")).agg(
+        F.count(F.lit(1)).alias("total_count"), F.count_if(first).alias("doc_freq")
+    )
+    return most_frequent(stats, n_reviews, max_features)
+
+
+def most_frequent(stats: DataFrame, n_reviews: int, max_features: int) -> DataFrame:
+    """The ``max_features`` terms with the highest ``total_count``, ties by term, with their idf."""
     top = stats.orderBy(F.col("total_count").desc(), F.col("term").asc()).limit(max_features)
     idf = F.log((F.lit(1.0) + F.lit(float(n_reviews))) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)
     return top.select("term", "total_count", "doc_freq", idf.alias("idf"))

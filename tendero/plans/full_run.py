@@ -48,14 +48,15 @@ def write_segmentation(order_lines: DataFrame, out_dir: str, **params) -> sg.Seg
 def write_sentiment(reviews: DataFrame, out_dir: str, **params) -> st.SentimentRun:
     """Train the classifier, log its evaluation, write ``classified_reviews`` and keep the model."""
     run = st.train_sentiment(reviews, **params)
-    test = stored(run.test_predictions(), "test-predictions")
+    predictions = stored(run.predictions(), "predictions")
+    test = stored(run.test_predictions(predictions), "test-predictions")
     acc = st.accuracy(test).first()
     log.info("sentiment accuracy %s on %s test reviews", acc["accuracy"], acc["test_rows"])
     for row in st.confusion_matrix(test, run.model.classes).collect():
         log.info("confusion %s -> %s: %s", row["actual"], row["predicted"], row["count"])
     for row in st.classification_report(test).collect():
         log.info("report %s", row.asDict())
-    write_result(run.classified(), os.path.join(out_dir, "classified_reviews"))
+    write_result(reviews.join(predictions, "review_id", "left"), os.path.join(out_dir, "classified_reviews"))
     run.model.save(os.path.join(out_dir, "sentiment_model"))
     return run
 

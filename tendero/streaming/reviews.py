@@ -68,7 +68,7 @@ class FrozenModel:
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """``review_id``, ``predicted_sentiment`` and its probability for a batch of reviews."""
-        counts = tx.review_term_counts(reviews)
+        counts = tx.review_term_counts(reviews, self.vocabulary)
         weights = tx.tfidf_weights(counts, self.vocabulary)
         scores = st.class_scores(self.model, weights, reviews.select("review_id"), wide=self.wide)
         return st.predict_with_probability(self.model, scores)
