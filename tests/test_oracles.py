@@ -15,6 +15,7 @@ from tendero.plans import overview as ov
 from tendero.plans import segments as sg
 from tendero.plans import recommendations as rc
 from tendero.plans import sentiment as sn
+from tendero.plans import validation as vl
 from tendero.streaming import reviews as sr
 from tendero.streaming import review_orders as ro
 from tendero.streaming import sales as ss
@@ -67,6 +68,13 @@ CASES = [
         ["label"],
     ),
     ("sentiment_classification", sn.sentiment_classification, sn.SENTIMENT_CLASSIFICATION_SQL, ["review_id"]),
+    (
+        "sentiment_parameter_search",
+        vl.sentiment_parameter_search,
+        vl.SENTIMENT_PARAMETER_SEARCH_SQL,
+        ["max_terms", "alpha"],
+    ),
+    ("review_label_audit", vl.review_label_audit, vl.REVIEW_LABEL_AUDIT_SQL, ["review_id"]),
     ("customer_features", sg.customer_features, sg.CUSTOMER_FEATURES_SQL, ["customer_id"]),
     ("standardized_features", sg.standardized_features, sg.STANDARDIZED_FEATURES_SQL, ["customer_id"]),
     ("customer_review_profile", sg.customer_review_profile, sg.CUSTOMER_REVIEW_PROFILE_SQL, ["customer_id"]),
