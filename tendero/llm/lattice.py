@@ -10,10 +10,10 @@ import numpy as np
 
 _SPACE = "▁"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# Pieces do not cross the places where a very long word is cut, every so many bytes.
+# Positions of a word whose pieces are looked up at once; bounds the memory that a very long word takes.
 PART = 64
-# Words handled at once; bounds the memory of a call.
-BLOCK = 20_000
+# Bytes of words handled at once, for one model; bounds the memory of a call.
+CELLS = 400_000
 
 # Distinct words whose scores a task remembers.
 REMEMBERED = 400_000
@@ -29,8 +29,8 @@ class PieceLattice:
     segmentation. With piece probabilities that sum to one, the probabilities of
     all words sum to one at most.
 
-    Words of equal length are handled together: for every start and length one
-    lookup tells which words have a piece there.
+    Many words are handled together: for every start and length one lookup tells
+    which words have a piece there.
     """
 
     def __init__(self, model: bytes):
@@ -54,6 +54,7 @@ class PieceLattice:
                 value = (value * int(_STEP) + byte + 1) % (1 << 64)
                 begun[length].add(value)
             hashed[len(piece)].append((value, number))
+        self.longest = max(begun)
         self.begun = {n: np.array(sorted(x), np.uint64) for n, x in begun.items()}
         self.numbers = {}
         for length, values in self.begun.items():
@@ -70,53 +71,68 @@ class PieceLattice:
     def log_probabilities(self, words: Sequence[bytes], weights: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability under each column of ``weights``."""
         logs, found = np.log(weights), np.zeros((len(words), weights.shape[1]))
-        for owners, arcs, length in self._blocks(words):
-            np.add.at(found, owners, _forward(arcs, len(owners), length, logs)[length])
+        for owners, data, lengths in _blocks(words, CELLS // max(weights.shape[1], 1)):
+            for first, _, reached in self._forward(data, lengths, logs):
+                ended = np.flatnonzero((lengths > first) & (lengths <= first + PART))
+                found[owners[ended]] = reached[lengths[ended] - first, ended]
         return found
 
     def expected(self, words: Sequence[bytes], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the counted words, over all segmentations."""
         logs, found = np.log(weights)[:, None], np.zeros(len(weights))
-        for owners, arcs, length in self._blocks(words):
-            reached = _forward(arcs, len(owners), length, logs)[:, :, 0]
+        for owners, data, lengths in _blocks(words, CELLS):
+            width = data.shape[1]
+            reached = np.empty((width + 1, len(data)))
+            arcs: list[Arc] = []
+            for first, arcs, part in self._forward(data, lengths, logs):
+                reached[first : first + len(part)] = part[:, :, 0]
             # What each position passes on to the pieces that end there.
-            through = np.zeros((length + 1, len(owners)))
-            through[length] = counts[owners]
-            for start, stop, rows, pieces in reversed(arcs):
-                ratio = np.exp(reached[start, rows] + logs[pieces, 0] - reached[stop, rows])
-                share = through[stop, rows] * ratio
-                through[start, rows] += share
-                found += np.bincount(pieces, share, len(found))
+            through = np.zeros((width + 1, len(data)))
+            through[lengths, np.arange(len(data))] = counts[owners]
+            for first in reversed(range(0, width, PART)):
+                # The pieces of the last part are still at hand.
+                if first + PART < width:
+                    arcs = self._arcs(data, lengths, first)
+                for start, stop, rows, pieces in reversed(arcs):
+                    ratio = np.exp(reached[start, rows] + logs[pieces, 0] - reached[stop, rows])
+                    share = through[stop, rows] * ratio
+                    through[start, rows] += share
+                    found += np.bincount(pieces, share, len(found))
         return found
 
-    def _blocks(self, words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, list[Arc], int]]:
-        """Parts of equal length with their arcs, and the word that each part belongs to."""
-        parts = defaultdict(list)
-        for owner, word in enumerate(words):
-            text = b" " + word
-            for start in range(0, len(text), PART):
-                part = text[start : start + PART]
-                parts[len(part)].append((owner, part))
-        for length, same in parts.items():
-            for first in range(0, len(same), BLOCK):
-                block = same[first : first + BLOCK]
-                data = np.frombuffer(b"".join([p for _, p in block]), np.uint8).reshape(-1, length)
-                yield np.array([o for o, _ in block]), self._arcs(data), length
-
-    def _arcs(self, data: np.ndarray) -> list[Arc]:
-        """``(start, stop, rows, pieces)`` in order of ``stop``: the rows with a piece there."""
-        arcs, length = [], data.shape[1]
-        columns = np.ascontiguousarray(data.T).astype(np.uint64) + np.uint64(1)
-        for start in range(length):
-            rows = np.arange(len(data))
-            value = np.zeros(len(data), np.uint64)
-            for stop in range(start + 1, length + 1):
-                value = value * _STEP + columns[stop - 1][rows]
-                begun = self.begun.get(stop - start)
-                if begun is None:
-                    break
+    def _forward(
+        self, data: np.ndarray, lengths: np.ndarray, logs: np.ndarray
+    ) -> Iterator[tuple[int, list[Arc], np.ndarray]]:
+        """Log of the summed probability of all ways to reach each position, per row and model.
+
+        Comes in parts of ``PART`` starts, each with its first position and its arcs.
+        Beyond these starts a part holds what reaches the positions that its pieces
+        end at, which the next part goes on from.
+        """
+        width, ahead = data.shape[1], np.zeros((1, len(data), logs.shape[1]))
+        for first in range(0, width, PART):
+            reached = np.full((min(PART + self.longest, width - first) + 1, *ahead.shape[1:]), -np.inf)
+            reached[: len(ahead)] = ahead
+            arcs = self._arcs(data, lengths, first)
+            for start, stop, rows, pieces in arcs:
+                stop -= first
+                reached[stop, rows] = np.logaddexp(reached[stop, rows], reached[start - first, rows] + logs[pieces])
+            yield first, arcs, reached
+            ahead = reached[PART:]
+
+    def _arcs(self, data: np.ndarray, lengths: np.ndarray, first: int) -> list[Arc]:
+        """``(start, stop, rows, pieces)`` in order of ``start``: the rows with a piece there."""
+        arcs, width = [], data.shape[1]
+        columns = np.ascontiguousarray(data[:, first : first + PART + self.longest].T).astype(np.uint64) + np.uint64(1)
+        for start in range(first, min(first + PART, width)):
+            # Rows are in order of length.
+            rows = np.arange(np.searchsorted(lengths, start, side="right"), len(data))
+            value = np.zeros(len(rows), np.uint64)
+            for stop in range(start + 1, min(start + self.longest, width) + 1):
+                value = value * _STEP + columns[stop - first - 1][rows]
+                begun = self.begun[stop - start]
                 at = np.minimum(np.searchsorted(begun, value), len(begun) - 1)
-                alive = begun[at] == value
+                alive = (begun[at] == value) & (lengths[rows] >= stop)
                 rows, value, at = rows[alive], value[alive], at[alive]
                 if not len(rows):
                     break
@@ -124,16 +140,19 @@ class PieceLattice:
                 whole = pieces >= 0
                 if whole.any():
                     arcs.append((start, stop, rows[whole], pieces[whole]))
-        return sorted(arcs, key=lambda arc: (arc[1], arc[0]))
-
-
-def _forward(arcs: list[Arc], rows: int, length: int, logs: np.ndarray) -> np.ndarray:
-    """Log of the summed probability of all ways to reach each position, per row and model."""
-    reached = np.full((length + 1, rows, logs.shape[1]), -np.inf)
-    reached[0] = 0
-    for start, stop, at, pieces in arcs:
-        reached[stop, at] = np.logaddexp(reached[stop, at], reached[start, at] + logs[pieces])
-    return reached
+        return arcs
+
+
+def _blocks(words: Sequence[bytes], cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words in order of length, in tables of about ``cells`` bytes: their places, bytes and lengths."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    order = np.argsort(lengths, kind="stable")
+    while len(order):
+        sizes = lengths[order] * np.arange(1, len(order) + 1)
+        owners, order = np.split(order, [max(np.searchsorted(sizes, cells, side="right"), 1)])
+        width = lengths[owners[-1]]
+        table = b"".join([(b" " + words[owner]).ljust(width, b" ") for owner in owners])
+        yield owners, np.frombuffer(table, np.uint8).reshape(-1, width), lengths[owners]
 
 
 @lru_cache(maxsize=1)

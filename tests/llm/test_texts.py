@@ -105,6 +105,27 @@ def test_lattice_sums_all_segmentations(vocabulary):
     words = ["hello".encode(), "straße".encode(), b"x", "日本".encode()]
     found = lattice.log_probabilities(words, weights[:, None])[:, 0]
     assert np.allclose(found, [math.log(total(b" " + w)) for w in words])
+
+    # Words of many parts, whose pieces cross the places between them, against a plain recursion.
+    long = ["straßenbahn" * 20, "東京都の天気は晴れ" * 12, "a" * 64, "internationalisation" * 7]
+    texts = [w.encode() for w in long] + words
+    longest = max(map(len, lattice.pieces))
+    both = np.stack([weights, np.roll(weights, 1)], axis=1)
+    for column, found in enumerate(lattice.log_probabilities(texts, both).T):
+        for word, log in zip(texts, found, strict=True):
+            reached = [0.0]
+            for stop in range(1, len(word) + 2):
+                ways = [
+                    reached[start] + math.log(both[numbers[piece], column])
+                    for start in range(max(0, stop - longest), stop)
+                    if (piece := (b" " + word)[start:stop]) in numbers
+                ]
+                reached.append(np.logaddexp.reduce(ways))
+            assert math.isclose(reached[-1], log, rel_tol=1e-9)
+    counts = np.arange(1.0, len(texts) + 1)
+    together = lattice.expected(texts, counts, weights)
+    assert np.allclose(together, sum(n * lattice.expected([w], np.ones(1), weights) for n, w in zip(counts, texts, strict=True)))
+
     pieces = lattice.expected([b"a" * 300], np.ones(1), weights)
     lengths = np.array([len(p) for p in lattice.pieces])
     assert math.isclose((pieces * lengths).sum(), 301)
