@@ -12,6 +12,7 @@ from tendero.plans import full_run as fr
 from tendero.plans import inputs as ip
 from tendero.plans import geography as geo
 from tendero.plans import overview as ov
+from tendero.plans import products as pd
 from tendero.plans import segments as sg
 from tendero.plans import recommendations as rc
 from tendero.plans import sentiment as sn
@@ -106,6 +107,20 @@ CASES = [
     ("full_analysis_run", fr.full_analysis_run, fr.FULL_ANALYSIS_RUN_SQL, ["export_name"]),
     ("sales_by_zone", cat.sales_by_zone, cat.SALES_BY_ZONE_SQL, ["zone"]),
     ("product_price_realization", cat.product_price_realization, cat.PRODUCT_PRICE_REALIZATION_SQL, ["product_id"]),
+    ("product_review_scorecard", pd.product_review_scorecard, pd.PRODUCT_REVIEW_SCORECARD_SQL, ["product_id"]),
+    ("product_returns", pd.product_returns, pd.PRODUCT_RETURNS_SQL, ["product_id"]),
+    (
+        "replenishment_reminders",
+        pd.replenishment_reminders,
+        pd.REPLENISHMENT_REMINDERS_SQL,
+        ["customer_id", "product_id"],
+    ),
+    (
+        "basket_rules_backtest",
+        pd.basket_rules_backtest,
+        pd.BASKET_RULES_BACKTEST_SQL,
+        ["antecedents", "consequents"],
+    ),
     ("repeat_purchase_rate", sg.repeat_purchase_rate, sg.REPEAT_PURCHASE_RATE_SQL, ["cohort_month"]),
 ]
 
