@@ -126,17 +126,16 @@ def place_report(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_customers_per_place(order_lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per place, in bounded memory per place.
+def approx_customers_per_place(order_lines: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per place, in bounded memory per place.
 
-    With the default relative standard deviation of 1% each place keeps a
-    fixed sketch of about 16 thousand registers, whatever its row count.
+    A place keeps a sketch of at most 2 ** ``log_buckets`` buckets, whatever its row
+    count; by default the standard error is below 1%. Small numbers of customers are
+    kept apart by longer hashes, so they come out exact but for very rare collisions.
     """
-    return (
-        order_lines.where(F.col("place").isNotNull())
-        .groupBy("place")
-        .agg(F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("estimated_customers"))
-    )
+    sketch = F.hll_sketch_agg("customer_id", log_buckets)
+    estimate = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+    return order_lines.where("place is not null").groupBy("place").agg(estimate.alias("estimated_customers"))
 
 
 def approx_line_amount_quantiles(order_lines: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -93,7 +93,7 @@ FROM stats s LEFT JOIN lead l ON s.place = l.place
 
 
 def approx_customers_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per district (HyperLogLog++, within a few percent)."""
+    """Estimated distinct customers per district (HyperLogLog sketch, within a few percent)."""
     return geo.approx_customers_per_place(read_table(spark, data_dir, "order_lines"))
 
 
