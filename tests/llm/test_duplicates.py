@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tendero.llm.jaccard import keep_one_of_each_family, near_duplicates
 from tendero.llm.lines import find_repeated_lines, remove_repeated_lines
@@ -75,6 +76,21 @@ def test_repeated_lines(spark, no_docs):
     assert find_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_of_texts_under_one_id(spark):
+    # Made-up rows: two texts of document 1 share a footer with document 2; the column names clash with helpers.
+    footer = "all rights to these pages are held by the people who wrote them"
+    rows = [(1, f"one\n{footer}", 7), (1, f"{footer}\ntwo", 8), (1, f"{footer}\ntwo", 9), (2, f"three\n{footer}", 0)]
+    docs = spark.createDataFrame([*rows, (None, footer, 1), (None, None, 2)], "doc_id long, text string, removed int")
+    kept = remove_repeated_lines(docs.withColumn("text_id", F.lit("kept")))
+    assert kept.columns == ["doc_id", "text", "removed", "text_id"]
+    texts = {r.removed: r.text for r in kept.collect()}
+    assert texts == {7: "one", 8: "two", 9: "two", 0: "three", 1: footer, 2: None}
+    kept = {r.removed: r.text for r in remove_repeated_lines(docs.where("doc_id = 1")).collect()}
+    assert kept[8] == kept[9] and sorted([kept[7], kept[8]]) in (
+        sorted(["one", f"{footer}\ntwo"]), sorted([f"one\n{footer}", "two"])
+    )
+
+
 def test_variants_of_one_line_match_brute_force(spark):
     # Made-up variants of one footer: many share buckets with lines that are not similar enough.
     rng = random.Random(5)
