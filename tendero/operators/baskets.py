@@ -4,9 +4,10 @@
   aggregate is pre-aggregated map-side before its shuffle, so even an order
   with a huge number of lines reaches the shuffle as one row per product and
   partition; the second gathers each order's few netted products.
-* Frequent itemsets come from MLlib's parallel FP-Growth. Its support bound is
-  a floating-point product, so it mines one half-count below the exact bound
-  and the result is then cut at the exact integer count.
+* Frequent itemsets grow by one item per level. A level is one count of the
+  candidates that baskets really hold, added up before the shuffle, and a join
+  that keeps the baskets of frequent ones. Both spill to disk, so no task needs
+  all baskets of an item in memory.
 * Rules are every split of a frequent itemset into two non-empty sides (not
   only single-item consequents), generated per itemset with bit masks and
   priced with two equi-joins back onto the itemsets. All measures come from
@@ -16,14 +17,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import exact_at_least, itemset_text, min_count_for_share, rule_label
 from tendero.operators.overview import merge_single_rows
-from tendero.sources.sinks import stored
+from tendero.sources.sinks import discard, stored
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
@@ -86,17 +87,49 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, n_ba
     min_count = max(1, min_count_for_share(min_support, n))
     if min_count > n:
         return spark.createDataFrame([], schema)
-    mining_support = min(1.0, (min_count - 0.5) / n)
-    model = FPGrowth(itemsCol="items", minSupport=mining_support, minConfidence=1.0).fit(baskets.select("items"))
-    return (
-        model.freqItemsets.where(F.col("freq") >= min_count)
-        .select(F.array_sort("items").alias("items"), F.col("freq").alias("count"))
-        .select(
-            "items",
-            F.size("items").cast("int").alias("size"),
-            F.col("count").cast("bigint").alias("count"),
-            (F.col("count") / F.lit(float(n))).alias("support"),
-        )
+    return reduce(DataFrame.unionByName, _grown_itemsets(baskets, min_count)).select(
+        "items",
+        F.size("items").cast("int").alias("size"),
+        "count",
+        (F.col("count") / F.lit(float(n))).alias("support"),
+    )
+
+
+def _grown_itemsets(baskets: DataFrame, min_count: int) -> list[DataFrame]:
+    """Itemsets ``(items, count)`` in at least ``min_count`` baskets, one table per size.
+
+    An open row stands for the baskets that hold ``items`` and, of the frequent
+    items that sort after them, exactly ``rest``. Each set is reached only through
+    its sorted prefix, so it is counted once per basket.
+    """
+    held = baskets.select("order_id", F.explode("items").alias("item"))
+    frequent = held.groupBy("item").agg(F.count("*").alias("count")).where(F.col("count") >= min_count)
+    frequent = stored(frequent, "frequent-items")
+    kept = held.join(frequent.select("item"), "item").groupBy("order_id")
+    kept = kept.agg(F.array_sort(F.collect_list("item")).alias("rest"))
+    whole = kept.groupBy("rest").agg(F.count("*").alias("baskets"))
+    whole = whole.select(F.array().cast("array<string>").alias("items"), "rest", "baskets")
+    opened = stored(_one_item_longer(whole).where(F.size("rest") > 0), "open-baskets")
+    levels = [frequent.select(F.array("item").alias("items"), "count")]
+    while True:
+        grown = _one_item_longer(opened)
+        counts = grown.groupBy("items").agg(F.sum("baskets").alias("count")).where(F.col("count") >= min_count)
+        counts = stored(counts, "itemsets-of-one-size")
+        if counts.isEmpty():
+            discard(opened, counts)
+            return levels
+        levels.append(counts)
+        longer = grown.where(F.size("rest") > 0).join(counts.select("items"), "items", "left_semi")
+        last, opened = opened, stored(longer.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")), "open-baskets")
+        discard(last)
+
+
+def _one_item_longer(opened: DataFrame) -> DataFrame:
+    """Every open row once per item of ``rest``, with that item moved to ``items``."""
+    return opened.select("items", "rest", "baskets", F.posexplode("rest").alias("at", "item")).select(
+        F.concat("items", F.array("item")).alias("items"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        "baskets",
     )
 
 

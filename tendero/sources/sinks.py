@@ -50,6 +50,13 @@ def remove_work(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` gave and that nothing reads any more."""
+    for table in tables:
+        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            remove_work(table.sparkSession, folder)
+
+
 def nothing_written(error: AnalysisException) -> bool:
     """Whether a table could not be read because no run has written it yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
