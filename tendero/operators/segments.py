@@ -67,13 +67,15 @@ def select_features(cols: tuple[str, ...] | list[str] | None = None) -> list[str
     return list(dict.fromkeys(chosen))
 
 
-def standardize(features: DataFrame, cols: list[str]) -> DataFrame:
+def standardize(features: DataFrame, cols: list[str], reference: DataFrame | None = None) -> DataFrame:
     """Customers with all chosen features non-null, plus ``z_<feature>`` columns.
 
-    z = (x - mean) / population sd; a constant feature becomes 0.
+    z = (x - mean) / population sd; a constant feature becomes 0. Means and
+    deviations are those of ``reference``, by default of the customers themselves.
     """
-    kept = features.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)) if cols else F.lit(True))
-    stats = kept.agg(
+    complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)) if cols else F.lit(True)
+    kept = features.where(complete)
+    stats = (kept if reference is None else reference.where(complete)).agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols],
     ).first()
@@ -87,6 +89,19 @@ def standardize(features: DataFrame, cols: list[str]) -> DataFrame:
     return kept.select("*", *zs)
 
 
+def assign_segments(features: DataFrame, segmentation: Segmentation, reference: DataFrame) -> DataFrame:
+    """``(customer_id, cluster)``: the nearest of the segments once found for ``reference``.
+
+    Features are put on the scale of ``reference``. Customers with a null feature are
+    left out, and all are if there are no segments.
+    """
+    scaled = standardize(features, segmentation.features, reference)
+    if not segmentation.centres:
+        return scaled.select("customer_id", F.lit(None).cast("int").alias("cluster")).limit(0)
+    zcols = [f"z_{c}" for c in segmentation.features]
+    return _assign(scaled, zcols, segmentation.centres).select("customer_id", "cluster")
+
+
 def _vectors(scaled: DataFrame, cols: list[str]) -> DataFrame:
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features")
     return assembler.transform(scaled)
