@@ -27,15 +27,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tendero.sources.sinks import nothing_written
 
 BATCH_COLUMN = "batch_id"
+# Input of one micro-batch at most, but for a single larger file: a first start works off a backlog in steps.
+BATCH_BYTES = 256 << 30
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the Parquet files of a folder (or one Parquet file) with a declared schema."""
+    """Stream the Parquet files of a folder (or one Parquet file) with a declared schema.
+
+    A micro-batch takes new files up to ``max_files_per_trigger`` if given, else up
+    to ``max_bytes_per_trigger``. No file is left out; the rest follows in later batches.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder or ".")

@@ -16,7 +16,7 @@ from tendero.sources.tables import ORDER_LINES_SCHEMA, REVIEWS_SCHEMA, read_tabl
 from tendero.streaming import review_orders as ro
 from tendero.streaming import reviews as sr
 from tendero.streaming import sales as ss
-from tendero.streaming.sources import parquet_stream, run_to_end
+from tendero.streaming.sources import parquet_stream, run_to_end, start_upsert_query
 
 
 def _split(src_file: str, parts: int):
@@ -121,3 +121,12 @@ def test_reviews_follow_their_orders_in_any_order_of_arrival(spark, sf001, tmp_p
         k: (r.order_id, r.rating, r.lines) for k, r in expected.items()
     }
     assert all(r.order_total == pytest.approx(expected[k].order_total) for k, r in last.items())
+
+
+def test_backlog_is_worked_off_in_steps(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(30).repartition(3).write.parquet(source)
+    stream = parquet_stream(spark, source, spark.range(1).schema, max_bytes_per_trigger=1)
+    start_upsert_query(stream, out, str(tmp_path / "marks"), "backlog").awaitTermination(60)
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.id for r in rows) == list(range(30)) and len({r.batch_id for r in rows}) == 3
