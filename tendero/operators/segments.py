@@ -5,22 +5,23 @@
   the exact distinct counts are spread over (customer, value) keys first.
 * Standardising needs one row of statistics (mean and population standard
   deviation per feature), which is model-sized and applied as literals.
-* K-Means is MLlib's (k-means|| initialisation, Lloyd iterations). The
-  restarts are independent fits submitted concurrently from a thread pool over
-  one persisted vector table. The chosen fit is then iterated to a fixed
-  point, so that every customer is assigned to the nearest mean of its own
-  cluster. Only the k centres travel to the driver.
+* K-Means starts from k-means++ centres. All restarts, for every k, share
+  their passes over one persisted vector table: each pass sums the customers
+  nearest to every centre of every fit. The chosen fit is iterated
+  to a fixed point, so that every customer is assigned to the nearest mean of
+  its own cluster. Only centres and their sums travel to the driver.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,12 @@ K = 3
 N_INIT = 10
 SEED = 42
 MAX_ITER = 300
+# A fit has settled when no centre moves further.
+TOLERANCE = 1e-9
+# Customers compared with all centres at a time, which bounds the distances held in memory.
+BLOCK_ROWS = 4096
 ELBOW_KS = tuple(range(2, 9))
-ROWS_PER_PARTITION = 250_000
-MAX_FIT_THREADS = 32
+ROWS_PER_PARTITION = 25_000
 POSITIVE_LABEL = "Positivo"
 
 
@@ -110,10 +114,10 @@ def _vectors(scaled: DataFrame, cols: list[str]) -> DataFrame:
 def _sized(vectors: DataFrame, n_rows: int) -> DataFrame:
     """About ``ROWS_PER_PARTITION`` customers per partition, in a fixed layout, for the fits.
 
-    Every Lloyd iteration is a Spark job over these partitions; many tiny
-    partitions make each iteration cost more in scheduling than in work,
-    while large inputs still spread over the whole cluster. Rows are hashed
-    to partitions by customer and sorted inside them: k-means|| samples by
+    Every pass over the customers is a Spark job over these partitions; many tiny
+    partitions make a pass cost more in scheduling than in work, while large
+    inputs still spread over the whole cluster. Rows are hashed
+    to partitions by customer and sorted inside them: k-means++ draws by
     position, and rows coming out of a shuffle have no fixed order, so this
     is what makes a fit with a given seed repeatable.
     """
@@ -121,40 +125,143 @@ def _sized(vectors: DataFrame, n_rows: int) -> DataFrame:
     return vectors.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
 
 
-def _fit(vectors: DataFrame, k: int, seed: int):
-    km = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=1e-9, featuresCol="features", predictionCol="cluster")
-    model = km.fit(vectors)
-    return model, model.summary.trainingCost
+@dataclass
+class Fit:
+    """One K-Means restart: its centres, the customers of each, and the sum of squared distances."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    cost: float
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        """The centres, as MLlib's models give them."""
+        return list(self.centres)
+
+
+def _starts(points: DataFrame, width: int, jobs: list[tuple[int, int]]) -> list[np.ndarray]:
+    """The first centres of each fit ``(k, seed)``, chosen as k-means++ does.
+
+    Each next centre is a point drawn with a chance in proportion to its squared
+    distance from the centres so far. One pass draws it for all fits. A fit gets fewer
+    centres if there are fewer different points.
+    """
+    starts = [np.empty((0, width)) for _ in jobs]
+    for step in range(max((k for k, _ in jobs), default=0)):
+        growing = [n for n, (k, _) in enumerate(jobs) if step < k and len(starts[n]) == step]
+        for n, point in _drawn(points, width, {n: (starts[n], [step, *jobs[n]]) for n in growing}):
+            starts[n] = np.vstack([starts[n], point])
+    return starts
+
+
+def _drawn(points: DataFrame, width: int, fits: dict[int, tuple[np.ndarray, list[int]]]) -> list[tuple[int, list[float]]]:
+    """One drawn point for each fit that has points away from its centres."""
+    block = BLOCK_ROWS
+
+    def draw(batches):
+        part = TaskContext.get().partitionId()
+        chance = {n: np.random.default_rng([part, *(x % 2**32 for x in seeds)]) for n, (_, seeds) in fits.items()}
+        # Every point waits for a random time, shorter the further away it is; the first one is drawn.
+        first = {}
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            for some in np.split(rows, range(block, len(rows), block)):
+                for n, (centres, _) in fits.items():
+                    away = np.ones(len(some)) if not len(centres) else np.full(len(some), np.inf)
+                    for centre in centres:
+                        np.minimum(away, ((some - centre) ** 2).sum(axis=1), out=away)
+                    waits = np.full(len(some), np.inf)
+                    np.divide(chance[n].exponential(size=len(some)), away, out=waits, where=away > 0)
+                    if len(some) and waits.min() < first.get(n, (np.inf,))[0]:
+                        first[n] = float(waits.min()), some[waits.argmin()].tolist()
+        found = [{"fit": n, "wait": wait, "point": point} for n, (wait, point) in first.items()]
+        if found:
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"fit": pa.int32(), "wait": pa.float64(), "point": pa.list_(pa.float64())}))
+
+    parts = points.mapInArrow(draw, "fit int, wait double, point array<double>")
+    return [tuple(row) for row in parts.groupBy("fit").agg(F.min_by("point", "wait")).collect()]
+
+
+def restarts(vectors: DataFrame, jobs: list[tuple[int, int]]) -> list[Fit]:
+    """One K-Means fit for each ``(k, seed)``.
+
+    Every pass over the customers moves the centres of all fits that have not settled,
+    so the number of passes is that of the slowest fit, not the sum over all.
+    """
+    points = vectors.select(vector_to_array("features").alias("point"))
+    width = len(vectors.first()["features"])
+    fits = [Fit(centres, np.zeros(len(centres)), 0.0) for centres in _starts(points, width, jobs)]
+    moving = fits
+    for _ in range(MAX_ITER):
+        if not moving:
+            break
+        moving = [fit for fit, sums in zip(moving, _nearest_sums(points, moving), strict=True) if _move(fit, sums)]
+    return fits
+
 
+def _move(fit: Fit, sums: np.ndarray) -> bool:
+    """Put the centres of a fit on the means of their customers; whether any moved.
 
-def _fit_threads(vectors: DataFrame, fits: int) -> int:
-    """Concurrent fits: twice the cluster's default parallelism (a Lloyd iteration is a
-    short job, so overlapping their scheduling keeps the executors busy), capped."""
-    slots = vectors.sparkSession.sparkContext.defaultParallelism * 2
-    return max(1, min(fits, slots, MAX_FIT_THREADS))
+    A centre without customers stays where it is.
+    """
+    fit.sizes = sums[:, -2]
+    means = np.where(fit.sizes[:, None] > 0, sums[:, :-2] / np.maximum(fit.sizes, 1)[:, None], fit.centres)
+    moved = ((means - fit.centres) ** 2).sum(axis=1)
+    # Seen from their mean, the customers' squares are less by the way it moved.
+    fit.cost = max(0.0, float(sums[:, -1].sum() - (fit.sizes * moved).sum()))
+    fit.centres = means
+    return bool(moved.max() > TOLERANCE**2)
+
+
+def _nearest_sums(points: DataFrame, fits: list[Fit]) -> list[np.ndarray]:
+    """Sums over the points nearest to each centre, for all fits in one pass.
 
+    One array per fit and one row per centre: the sum of each feature and the number of
+    points. A last column adds up to the squared distances of the whole fit. Of equally
+    near centres the first counts.
+    """
+    centres = np.vstack([fit.centres for fit in fits])
+    ends = np.cumsum([len(fit.centres) for fit in fits])
+    width, block = centres.shape[1], BLOCK_ROWS
+    names = [f"s{n}" for n in range(width + 2)]
+
+    def add_up(batches):
+        half = (centres**2).sum(axis=1)[:, None] / 2
+        sums = np.zeros((len(centres), width + 2))
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            for at in range(0, len(rows), block):
+                some = rows[at : at + block]
+                # Half the squared distance to every centre, less a part that all centres share.
+                far = half - centres @ some.T
+                nearest = np.empty(far.shape)
+                for first, end in zip([0, *ends], ends):
+                    least = far[first:end].min(axis=0)
+                    own = far[first:end] == least
+                    if np.count_nonzero(own) > len(some):
+                        own = far[first:end].argmin(axis=0) == np.arange(end - first)[:, None]
+                    nearest[first:end] = own
+                    sums[first, -1] += (some**2).sum() + 2 * least.sum()
+                sums[:, :-1] += nearest @ np.column_stack([some, np.ones(len(some))])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(centres), dtype=np.int32)), *map(pa.array, sums.T.copy())], names=["centre", *names]
+        )
 
-def best_fit(vectors: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED, pool: ThreadPoolExecutor | None = None):
+    parts = points.mapInArrow(add_up, "centre int, " + ", ".join(f"{name} double" for name in names))
+    found = np.zeros((len(centres), width + 2))
+    for row in parts.groupBy("centre").agg(*[F.sum(name) for name in names]).collect():
+        found[row[0]] = row[1:]
+    return np.split(found, ends[:-1])
+
+
+def best_fit(vectors: DataFrame, k: int, n_init: int = N_INIT, seed: int = SEED) -> tuple[Fit, float]:
     """Best (lowest within-cluster sum of squares) of ``n_init`` fits with seeds seed, seed+1, ...
 
     Fits that come back with fewer than k non-empty clusters lose to any fit
     with k of them.
     """
-    own = pool is None
-    pool = pool or ThreadPoolExecutor(max_workers=_fit_threads(vectors, n_init))
-    try:
-        fits = list(pool.map(lambda s: _fit(vectors, k, s), [seed + i for i in range(n_init)]))
-    finally:
-        if own:
-            pool.shutdown()
-
-    # Cheapest first; only the candidate about to be chosen has its cluster
-    # sizes computed (one extra job), falling back when a cluster came back empty.
-    ordered = sorted(fits, key=lambda fit: fit[1])
-    for model, cost in ordered:
-        if len(model.clusterCenters()) == k and all(n > 0 for n in model.summary.clusterSizes):
-            return model, cost
-    return ordered[0]
+    fits = restarts(vectors, [(k, seed + i) for i in range(n_init)])
+    best = min(fits, key=lambda fit: (np.count_nonzero(fit.sizes) < k, fit.cost))
+    return best, best.cost
 
 
 def _assign(scaled: DataFrame, zcols: list[str], centres: list[list[float]]) -> DataFrame:
@@ -261,22 +368,22 @@ def elbow_curve(
     """Within-cluster sum of squares of the best of ``n_init`` fits for each k.
 
     Values of k above the number of customers are skipped. All fits share one
-    persisted vector table and run concurrently.
+    persisted vector table and the passes over it.
     """
     chosen = select_features(cols)
     scaled = stored(standardize(features, chosen), "scaled")
     n = scaled.count()
-    vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
     usable = [k for k in ks if 1 < k <= n]
+    if not usable:
+        return []
+    vectors = _sized(_vectors(scaled, chosen), n).persist(StorageLevel.MEMORY_AND_DISK)
     jobs = [(k, seed + i) for k in usable for i in range(n_init)]
-    with ThreadPoolExecutor(max_workers=_fit_threads(vectors, len(jobs))) as pool:
-        # Every (k, seed) fit is submitted at once, so fits of different k overlap too.
-        costs = list(pool.map(lambda job: _fit(vectors, *job)[1], jobs))
+    fits = restarts(vectors, jobs)
     vectors.unpersist()
     best: dict[int, float] = {}
-    for (k, _), cost in zip(jobs, costs):
-        best[k] = min(cost, best.get(k, cost))
-    return [(k, float(best[k])) for k in usable]
+    for (k, _), fit in zip(jobs, fits):
+        best[k] = min(fit.cost, best.get(k, fit.cost))
+    return [(k, best[k]) for k in usable]
 
 
 def segment_profiles(customers: DataFrame, cols: list[str] | tuple[str, ...] = FEATURES) -> DataFrame:
