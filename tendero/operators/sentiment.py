@@ -417,7 +417,7 @@ def train_sentiment(
     train_sizes = {c: counts_by_class[c] - quotas[c] for c in counts_by_class}
     tokens = stored(tx.tokenised(reviews), "tokens")
     vocabulary = stored(tx.token_vocabulary(tokens, n_reviews, max_features), "vocabulary")
-    weights = stored(tx.tfidf_weights(tx.term_counts(tokens, vocabulary), vocabulary), "weights")
+    weights = stored(tx.tfidf_weights(tx.term_counts(tokens, vocabulary, n_reviews), vocabulary), "weights")
     split = stored(train_test_split(reviews, counts_by_class, test_pct, seed), "split")
     model = fit_naive_bayes(weights, split, vocabulary, n_reviews, alpha, train_sizes)
     model.params = stored(model.params, "class-terms")

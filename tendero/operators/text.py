@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tendero.functions import review_terms, review_tokens
 
 MAX_FEATURES = 500
+# Reviews whose terms are counted in one task, which bounds its memory however many reviews there are.
+TASK_REVIEWS = 20_000
 
 
 class TooFewClassesError(ValueError):
@@ -46,20 +48,26 @@ def tokenised(reviews: DataFrame) -> DataFrame:
     return texts.select("review_id", review_tokens(F.col("review_text")).alias("tokens"))
 
 
-def review_term_counts(reviews: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+def review_term_counts(
+    reviews: DataFrame, vocabulary: DataFrame | None = None, n_reviews: int | None = None
+) -> DataFrame:
     """Count of every unigram and bigram term in each review (reviews without tokens give no rows)."""
-    return term_counts(reviews.select("review_id", review_tokens(F.col("review_text")).alias("tokens")), vocabulary)
+    tokens = reviews.select("review_id", review_tokens(F.col("review_text")).alias("tokens"))
+    return term_counts(tokens, vocabulary, n_reviews)
 
 
-def term_counts(tokens: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+def term_counts(tokens: DataFrame, vocabulary: DataFrame | None = None, n_reviews: int | None = None) -> DataFrame:
     """``(review_id, term, count)`` from the tokens of each review.
 
     Only terms are shuffled, never texts. With a ``vocabulary``, which is small by
-    its cap, only its terms are.
+    its cap, only its terms are. With the number of reviews, terms are dealt by review
+    to tasks of bounded size, and what follows per review needs no further shuffle.
     """
     terms = tokens.select("review_id", F.explode(review_terms(F.col("tokens"))).alias("term"))
     if vocabulary is not None:
         terms = terms.join(F.broadcast(vocabulary.select("term")), "term")
+    if n_reviews is not None:
+        terms = terms.repartition(n_reviews // TASK_REVIEWS + 1, "review_id")
     return terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -13,6 +13,7 @@ from tendero.operators import sentiment as st
 from tendero.operators import text as tx
 from tendero.plans.full_run import write_sentiment
 from tendero.session import fresh_work_path
+from tendero.sources.sinks import stored
 from tendero.sources.tables import read_table
 
 
@@ -89,7 +90,8 @@ FROM reviews WHERE sentiment IS NOT NULL GROUP BY sentiment
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every unigram and bigram in each review."""
-    return tx.review_term_counts(_reviews(spark, data_dir))
+    reviews = _reviews(spark, data_dir)
+    return tx.review_term_counts(reviews, n_reviews=reviews.count())
 
 
 REVIEW_TERM_COUNTS_SQL = f"""
@@ -101,7 +103,7 @@ SELECT review_id, term, "count" FROM tc
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most frequent terms with document frequency and idf."""
     reviews = _reviews(spark, data_dir)
-    return tx.tfidf_vocabulary(tx.review_term_counts(reviews), reviews.count())
+    return tx.token_vocabulary(tx.tokenised(reviews), reviews.count())
 
 
 TFIDF_VOCABULARY_SQL = f"""
@@ -113,8 +115,10 @@ SELECT term, total_count, doc_freq, idf FROM voc
 def review_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weight of each vocabulary term in each review."""
     reviews = _reviews(spark, data_dir)
-    counts = tx.review_term_counts(reviews)
-    return tx.tfidf_weights(counts, tx.tfidf_vocabulary(counts, reviews.count()))
+    n_reviews = reviews.count()
+    tokens = stored(tx.tokenised(reviews), "tokens")
+    vocabulary = stored(tx.token_vocabulary(tokens, n_reviews), "vocabulary")
+    return tx.tfidf_weights(tx.term_counts(tokens, vocabulary, n_reviews), vocabulary)
 
 
 REVIEW_TFIDF_WEIGHTS_SQL = f"""

@@ -39,6 +39,16 @@ def test_review_text_is_shuffled_once_for_term_counts(spark, sf001, capsys):
     assert "ReadSchema: struct<review_id:bigint,review_text:string>" in plan
 
 
+def test_tasks_that_weigh_terms_do_not_grow_with_the_reviews(spark, capsys):
+    # Made-up reviews.
+    tokens = spark.createDataFrame([(1, ["pan", "rico"]), (2, ["pan"])], "review_id long, tokens array<string>")
+    vocabulary = tx.token_vocabulary(tokens, 2)
+    for n_reviews in (10 * tx.TASK_REVIEWS, 1000 * tx.TASK_REVIEWS):
+        weights = tx.tfidf_weights(tx.term_counts(tokens, vocabulary, n_reviews), vocabulary)
+        dealt = re.findall(r"hashpartitioning\(review_id#\d+L?, ([^)]*)\)", _plan(weights, capsys))
+        assert dealt == [f"{n_reviews // tx.TASK_REVIEWS + 1}"]
+
+
 def test_lookup_tables_are_broadcast(spark, sf001, capsys):
     lines = read_table(spark, sf001, "order_lines")
     plan = _plan(dm.sales_by_zone(lines, read_table(spark, sf001, "districts")), capsys)
