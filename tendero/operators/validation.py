@@ -47,13 +47,13 @@ def labelled_folds(reviews: DataFrame, class_rows: dict[str, int], seed: int = s
     )
 
 
-def sized_weights(tokens: DataFrame, vocabulary: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def sized_weights(tokens: DataFrame, vocabulary: DataFrame, sizes: Sequence[int], n_reviews: int) -> DataFrame:
     """TF-IDF weights under several vocabulary sizes: ``(review_id, term, w0, w1, ...)``.
 
     A smaller vocabulary is the beginning of a larger one. A weight is null where the
     term is beyond that size.
     """
-    counts = tx.term_counts(tokens, vocabulary)
+    counts = tx.term_counts(tokens, vocabulary, n_reviews)
     raw = counts.join(F.broadcast(vocabulary.select("term", "place", "idf")), "term").withColumn(
         "raw", F.col("count") * F.col("idf")
     )
@@ -124,11 +124,12 @@ def unseen_scores(reviews: DataFrame, sizes: Sequence[int], alphas: Sequence[flo
             + (", ".join(sorted(class_rows)) or "none")
         )
     tokens = stored(tx.tokenised(reviews), "tokens")
-    vocabulary = tx.token_vocabulary(tokens, sum(label_rows.values()), max(sizes))
+    n_reviews = sum(label_rows.values())
+    vocabulary = tx.token_vocabulary(tokens, n_reviews, max(sizes))
     # The vocabulary is small by its cap, so one task can number it.
     place = F.row_number().over(Window.orderBy(F.desc("total_count"), "term"))
     vocabulary = stored(vocabulary.withColumn("place", place), "vocabulary")
-    weights = stored(sized_weights(tokens, vocabulary, sizes), "weights")
+    weights = stored(sized_weights(tokens, vocabulary, sizes, n_reviews), "weights")
     folds = stored(labelled_folds(reviews, class_rows), "folds")
     models = stored(fold_models(weights, folds, vocabulary, sorted(class_rows), sizes, alphas), "fold-models")
 

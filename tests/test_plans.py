@@ -8,6 +8,7 @@ from tendero.operators import baskets as mb
 from tendero.operators import dimensions as dm
 from tendero.operators import geography as geo
 from tendero.operators import text as tx
+from tendero.operators import validation as vd
 from tendero.sources.tables import read_table
 
 
@@ -49,6 +50,16 @@ def test_tasks_that_weigh_terms_do_not_grow_with_the_reviews(spark, capsys):
         assert dealt == [f"{n_reviews // tx.TASK_REVIEWS + 1}"]
 
 
+def test_weights_of_all_vocabulary_sizes_shuffle_terms_once(spark, capsys):
+    # Made-up reviews.
+    tokens = spark.createDataFrame([(1, ["pan", "rico"]), (2, ["pan"])], "review_id long, tokens array<string>")
+    vocabulary = spark.createDataFrame([("pan", 1, 1.0), ("rico", 2, 1.4)], "term string, place int, idf double")
+    weights = vd.sized_weights(tokens, vocabulary, [1, 2], 2)
+    assert len(re.findall(r"hashpartitioning|SinglePartition, REPARTITION", _plan(weights, capsys))) == 1
+    found = {(r.review_id, r.term): (r.w0, r.w1) for r in weights.collect()}
+    assert found[1, "pan"][0] == found[2, "pan"][0] == found[2, "pan"][1] == 1.0 and found[1, "rico"][0] is None
+
+
 def test_lookup_tables_are_broadcast(spark, sf001, capsys):
     lines = read_table(spark, sf001, "order_lines")
     plan = _plan(dm.sales_by_zone(lines, read_table(spark, sf001, "districts")), capsys)
