@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +13,19 @@ def join_few(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Inner join of many ``rows`` with the distinct values in ``keys`` of one long column.
 
     Worth it where few rows have a partner and rows are wide: a bitmap of the
-    hashed keys, of bounded size, is sent to all tasks and filters the scan. The
-    join itself decides, so the result never depends on the bitmap.
+    hashed keys, of bounded size, is broadcast as a table of 64-bit words and
+    filters the scan. The join itself decides, so the result never depends on
+    the bitmap.
     """
     places = min(MOST_PLACES, 1 << max(10, (16 * keys.count()).bit_length()))
-    place = F.expr(f"pmod(xxhash64({column}), {places})")
-    marks = (
-        keys.select(place.alias("place"))
-        .groupBy(F.expr("place div 64").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
-        .toPandas()
-    )
-    bitmap = np.zeros(places // 64, np.int64)
-    bitmap[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def may_match(place):
-        at = place.fillna(0).to_numpy(np.int64)
-        return place.notna() & ((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return rows.where(may_match(place)).join(keys, column)
+
+    def place(side: DataFrame) -> F.Column:
+        return F.pmod(F.xxhash64(side[column]), F.lit(places))
+
+    def bit(side: DataFrame) -> F.Column:
+        # 1 << n with n taken modulo 64, so the place needs no division.
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place(side).cast("int"))
+
+    words = keys.groupBy(F.shiftright(place(keys), 6).alias("word")).agg(F.bit_or(bit(keys)).alias("bits"))
+    marked = (F.shiftright(place(rows), 6) == words["word"]) & (words["bits"].bitwiseAND(bit(rows)) != 0)
+    return rows.join(F.broadcast(words), marked, "left_semi").join(keys, column)

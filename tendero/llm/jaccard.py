@@ -148,8 +148,8 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     fitting = sizes["n"][sizes["shingles"].cumsum() <= FREQUENT]
     if fitting.empty:
         return np.empty(0, np.uint64)
-    top = counts.where(F.col("n") >= int(fitting.min())).toPandas().sort_values(["n", "shingle"])
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = counts.where(F.col("n") >= int(fitting.min())).toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")])
+    return top["shingle"].to_numpy().view(np.uint64)
 
 
 def _profiles(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[pd.DataFrame]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from tendero.llm.filters import join_few
 from tendero.llm.jaccard import keep_one_of_each_family, near_duplicates
 from tendero.llm.lines import find_repeated_lines, remove_repeated_lines
 from tendero.llm.vectors import near_vectors
@@ -49,6 +51,16 @@ def test_families_match_brute_force(docs, rows):
     assert len({v for _, v in found.values()}) < len(found) - 20
 
 
+def test_a_join_with_many_keys_takes_little_memory_here(spark):
+    keys = spark.range(1_000_000).select((F.col("id") * 3).alias("id"))
+    tracemalloc.start()
+    joined = join_few(spark.range(3000), keys, "id")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert joined.count() == 1000
+    assert peak < 16e6
+
+
 def test_one_of_each_family_stays(odd_docs, no_docs):
     kept = keep_one_of_each_family(odd_docs)
     ids = [r.doc_id for r in kept.collect()]
