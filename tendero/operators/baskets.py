@@ -30,6 +30,8 @@ MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
 MIN_LIFT = 2.0
 TOP_RULES = 20
+# Baskets that get their recommendations in one task.
+TASK_BASKETS = 50_000
 
 RULE_COLUMNS = (
     "antecedents",
@@ -289,10 +291,13 @@ def basket_recommendations(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     first antecedent item and joined to the baskets' exploded items; only
     baskets holding that item are then checked for the rest of the antecedent.
     """
-    keyed_rules = rules.select(
-        F.element_at("a_items", 1).alias("_key"), "a_items", "c_items", "lift", "confidence"
+    # Stored, so that Spark knows their size and broadcasts them where they fit.
+    keyed_rules = stored(
+        rules.select(F.element_at("a_items", 1).alias("_key"), "a_items", "c_items", "lift", "confidence"), "keyed-rules"
     )
-    basket_items = baskets.where(F.size("items") > 0).select(
+    # Dealt by order in tasks of bounded size; the many suggestions then need no shuffle of their own.
+    dealt = baskets.repartition(baskets.count() // TASK_BASKETS + 1, "order_id")
+    basket_items = dealt.where(F.size("items") > 0).select(
         "order_id", "items", F.explode("items").alias("_key")
     )
     applying = basket_items.join(keyed_rules, "_key").where(F.size(F.array_except("a_items", "items")) == 0)

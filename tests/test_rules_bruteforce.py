@@ -92,3 +92,14 @@ def test_pair_counts_match_brute_force(spark):
             expected[(x, y)] = expected.get((x, y), 0) + 1
     got = {(r["product_a"], r["product_b"]): r["orders"] for r in mb.product_pair_cooccurrence(df).collect()}
     assert got == expected
+
+
+def test_recommendations_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(mb, "TASK_BASKETS", 10)
+    baskets = spark.createDataFrame([(n, ["a", "b"] if n % 2 else ["a", "c"]) for n in range(100)], "order_id long, items array<string>")
+    rules = [(["a"], ["b"], 2.0, 0.5), (["a", "c"], ["b", "d"], 3.0, 0.4)]
+    rules = spark.createDataFrame(rules, "a_items array<string>, c_items array<string>, lift double, confidence double")
+    found = mb.basket_recommendations(baskets, rules)
+    expected = {(n, item, 3.0, most) for n in range(0, 100, 2) for item, most in (("b", 0.5), ("d", 0.4))}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert found.rdd.getNumPartitions() == 11
