@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from oracle import duck
+from tendero.operators import recommendations
 from tendero.operators.accounts import orders_with_account
 from tendero.operators.components import connected_components
 from tendero.operators.conform import conform_order_lines, unmatched_values
@@ -88,6 +89,27 @@ def test_recommendations_by_hand(spark):
     }
 
 
+def test_recommendations_do_not_depend_on_the_size_of_tasks(spark, monkeypatch):
+    bought = [(c, p) for c in range(60) for p in range(30) if (c * 7 + p * p) % 11 < 3]
+    lines = spark.createDataFrame([order_line(customer_id=c, product_id=p, quantity=1) for c, p in bought], ORDER_LINES_SCHEMA)
+    products = spark.createDataFrame([(n, f"p{n}", "c", 1.0, n % 5 > 0) for n in range(30)], PRODUCTS_SCHEMA)
+    whole = sorted(map(tuple, recommend_products(lines, products, 4).collect()))
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 100)
+    monkeypatch.setattr(recommendations, "CELLS", 200)
+    assert sorted(map(tuple, recommend_products(lines, products, 4).collect())) == whole
+
+    owners = {p: {c for c, q in bought if q == p} for p in range(30)}
+    for customer in range(60):
+        has = {p for c, p in bought if c == customer}
+        scores = {
+            p: round(sum(len(owners[p] & owners[q]) / (len(owners[p]) * len(owners[q])) ** 0.5 for q in has), 6)
+            for p in owners
+            if p % 5 and p not in has and owners[p]
+        }
+        best = sorted((-score, p) for p, score in scores.items() if score > 0)[:4]
+        assert [(p, score) for c, _, p, score in whole if c == customer] == [(p, -score) for score, p in best]
+
+
 def test_conformed_lines_match_sql(spark, odd_dir):
     found = Counter(map(tuple, catalogue.conformed_order_lines(spark, odd_dir).collect()))
     assert found == Counter(duck(odd_dir).sql(catalogue.CONFORMED_ORDER_LINES_SQL).fetchall())
