@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tendero.llm.filters import join_few
 from tendero.llm.jaccard import keep_one_of_each_family, near_duplicates
-from tendero.llm.lines import find_repeated_lines, remove_repeated_lines
+from tendero.llm.lines import _bitmaps, _likely, find_repeated_lines, remove_repeated_lines
 from tendero.llm.vectors import near_vectors
 from tendero.operators.components import connected_components
 
@@ -124,6 +124,25 @@ def test_variants_of_one_line_match_brute_force(spark):
     assert removed == {n for n in range(320) if expected[n] != n}
 
 
+def test_long_unlike_lines_are_told_apart_without_their_texts(spark):
+    # Made-up variants of one long line.
+    rng = random.Random(3)
+    base = [f"{rng.getrandbits(40):x}" for _ in range(120)]
+    lines = []
+    for n in range(60):
+        words = list(base)
+        for at in rng.sample(range(120), n % 20):
+            words[at] = f"{rng.getrandbits(40):x}"
+        lines.append(" ".join(words))
+    sets = [{line[at : at + 8] for at in range(len(line) - 7)} for line in lines]
+    similar = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(60), 2)}
+    texts = spark.createDataFrame([(n, line.encode()) for n, line in enumerate(lines)], "id long, line binary")
+    pairs = spark.createDataFrame(list(similar), "id long, other long")
+    kept = {(r.id, r.other) for r in _likely(pairs, _bitmaps(texts)).collect()}
+    assert {pair for pair, share in similar.items() if share >= 0.8} <= kept
+    assert all(similar[pair] > 0.75 for pair in kept) and min(similar.values()) < 0.7
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 16))
